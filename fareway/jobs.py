@@ -7,13 +7,26 @@ stored tables write below the session's shared checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
 
-from fareway.plans import checks, marts
-from fareway.schemas import TABLES
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from fareway.operators import history
+from fareway.functions import expressions as X
+from fareway.operators.versioning import as_of
+from fareway.plans import analytics, checks, marts, quality
+from fareway.schemas import BOARDING_RECORDS, TABLES
+from fareway.sources import sinks
 from fareway.sources.extract import DEFAULT_CUTOFF, Warehouse
 from fareway.sources.tables import Landed, new_run_dir, read_landed
 
+log = logging.getLogger(__name__)
+
+EXPORT_SCHEMA = T.StructType(
+    [f for f in BOARDING_RECORDS.fields if f.name != "passenger_name"]
+    + [T.StructField("boarding_date", T.DateType(), True)])
+
 
 # Current state of the landed logs.
 
@@ -178,3 +191,179 @@ def revenue_agreement_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.revenue_agreement_check(
         marts.payment_status_summary(payments), daily, marts.revenue_by_type(payments),
         marts.revenue_by_franchise(daily))
+
+
+# Demand, service and fleet analytics.
+
+def hourly_boardings_by_stage(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.hourly_boardings_by_stage(Landed(spark, source_dir).boardings)
+
+
+def stage_origin_destination(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.stage_origin_destination(Landed(spark, source_dir).boardings)
+
+
+def ride_duration_by_route(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Landed(spark, source_dir)
+    return analytics.ride_duration_by_route(t.boardings, t.trips)
+
+
+def route_headways(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.route_headways(Landed(spark, source_dir).trips)
+
+
+def bus_daily_utilization(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Landed(spark, source_dir)
+    return analytics.bus_daily_utilization(operations(t), t.buses)
+
+
+def fleet_by_franchise(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.fleet_by_franchise(Landed(spark, source_dir).buses)
+
+
+def driver_daily_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.driver_daily_activity(Landed(spark, source_dir).trips)
+
+
+def rider_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.rider_activity(Landed(spark, source_dir).boardings)
+
+
+def top_routes_by_passengers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.top_routes_by_passengers(operations(Landed(spark, source_dir)))
+
+
+def weekly_route_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.weekly_route_ranking(operations(Landed(spark, source_dir)))
+
+
+def daily_ridership_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.daily_ridership_change(marts.daily_operations_summary(operations(Landed(spark, source_dir))))
+
+
+# Revenue analytics.
+
+def revenue_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.revenue_rollup(marts.daily_revenue(Landed(spark, source_dir).payments))
+
+
+def running_revenue_by_franchise(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.running_revenue_by_franchise(marts.daily_revenue(Landed(spark, source_dir).payments))
+
+
+def payment_settlement_delay(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.payment_settlement_delay(Landed(spark, source_dir).payments)
+
+
+def revenue_by_currency(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.revenue_by_currency(Landed(spark, source_dir).payments)
+
+
+def payment_method_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.payment_method_share(Landed(spark, source_dir).payments)
+
+
+def stratified_payment_audit_sample(spark: SparkSession, source_dir: str, sample_size: int = 20,
+                                    seed: int = 7) -> DataFrame:
+    return analytics.stratified_payment_audit_sample(Landed(spark, source_dir).payments, sample_size, seed)
+
+
+# Referential and consistency checks.
+
+def trips_without_boardings(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Landed(spark, source_dir)
+    return analytics.trips_without_boardings(t.trips, t.boardings)
+
+
+def orphan_boardings(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Landed(spark, source_dir)
+    return analytics.orphan_boardings(marts.trip_passenger_summary(t.boardings), t.raw("trips"))
+
+
+def dangling_payment_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Landed(spark, source_dir)
+    return analytics.dangling_payment_references(t.boardings, t.raw("payment_transactions"))
+
+
+def trips_without_live_route(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Landed(spark, source_dir)
+    return analytics.trips_without_live_route(t.trips, t.routes)
+
+
+def passenger_count_discrepancy(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.passenger_count_discrepancy(operations(Landed(spark, source_dir)))
+
+
+def trip_mileage_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.trip_mileage_check(Landed(spark, source_dir).trips)
+
+
+# Landing quality.
+
+LANDED_TABLES = ("boarding_records", "payment_transactions", "trips", "routes", "buses")
+
+
+def _raw_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    t = Landed(spark, source_dir)
+    return {name: t.raw(name) for name in LANDED_TABLES}
+
+
+def _keys() -> dict[str, str]:
+    return {name: TABLES[name].key for name in LANDED_TABLES}
+
+
+def load_batch_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.load_batch_counts(_raw_tables(spark, source_dir), _keys())
+
+
+def late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.late_arrival_profile(_raw_tables(spark, source_dir))
+
+
+def raw_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.raw_null_profile(_raw_tables(spark, source_dir))
+
+
+def raw_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.raw_duplicate_rows(_raw_tables(spark, source_dir), _keys())
+
+
+def quarantine_invalid_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Divert landed payments that cannot be versioned or valued; returns the quarantined rows."""
+    run = new_run_dir(spark, "quarantine_invalid_payments")
+    report = sinks.quarantine_payments(read_landed(spark, source_dir, "payment_transactions"),
+                                       f"{run}/clean", f"{run}/quarantine")
+    log.info("quarantine: %d clean rows, rejected %s", report.clean_rows, report.rejected)
+    return spark.read.parquet(f"{run}/quarantine").select("id", "_load_id", "reason")
+
+
+def boardings_export_without_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish current boardings without passenger names, partitioned by boarding day."""
+    run = new_run_dir(spark, "boardings_export")
+    sinks.export_without_personal_data(Landed(spark, source_dir).boardings, run)
+    return spark.read.schema(EXPORT_SCHEMA).parquet(run)
+
+
+# Version history.
+
+def payment_status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.payment_status_transitions(read_landed(spark, source_dir, "payment_transactions"))
+
+
+def refunds_after_success(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Landed(spark, source_dir)
+    return history.refunds_after_success(t.raw("payment_transactions"), t.payments)
+
+
+def route_history_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.route_history_intervals(read_landed(spark, source_dir, "routes"))
+
+
+def trips_as_of(spark: SparkSession, source_dir: str, instant: str = "2026-04-01 00:00:00") -> DataFrame:
+    state = as_of(read_landed(spark, source_dir, "trips"), TABLES["trips"], instant)
+    return state.select("id", "route_id", "franchise_id", X.trip_label("status").alias("trip_status"),
+                        "departure_time", "version_ts", "_load_id")
+
+
+def out_of_order_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.out_of_order_versions(read_landed(spark, source_dir, "payment_transactions"))

@@ -69,13 +69,14 @@ def current_state(df: DataFrame, spec: TableSpec) -> DataFrame:
     return resolved.select(*out)
 
 
-def version_history(df: DataFrame, key: str, version: Column | str) -> DataFrame:
+def version_history(df: DataFrame, key: str, version: Column | str, tie_break: Sequence[str] = ()) -> DataFrame:
     """Distinct versions of every key: one row per (key, version).
 
     Exact repeats collapse and, among rows sharing key and version, the one
-    with the greatest ``_load_id`` is kept.
+    with the greatest ``_load_id`` is kept (then the greatest ``tie_break``).
     """
-    return latest_version(df.withColumn("_version", X.col(version)), [key, "_version"], [F.col(LOAD_ID)])
+    return latest_version(df.withColumn("_version", X.col(version)), [key, "_version"],
+                          [F.col(LOAD_ID)], tie_break).drop("_version")
 
 
 def as_of(df: DataFrame, spec: TableSpec, instant: str, loaded_at: str = "_loaded_at") -> DataFrame:
@@ -83,5 +84,6 @@ def as_of(df: DataFrame, spec: TableSpec, instant: str, loaded_at: str = "_loade
     df = with_version(df, spec)
     cutoff = F.lit(instant).cast("timestamp_ntz")
     known = df.where((F.col(VERSION_TS) <= cutoff) & (F.col(loaded_at) <= cutoff))
-    return latest_version(known, spec.key, [F.col(VERSION_TS), F.col(LOAD_ID)])
+    ties = [c for c in spec.columns if c != spec.key]
+    return latest_version(known, spec.key, [F.col(VERSION_TS), F.col(LOAD_ID)], ties)
 
