@@ -41,7 +41,7 @@ def export_without_personal_data(current_boardings: DataFrame, path: str) -> Dat
     Only the day partitions present in this output are replaced; other days
     already in the folder stay.  Returns the exported rows.
     """
-    export = (current_boardings.drop("passenger_name")
+    export = (current_boardings.drop("passenger_name", "_load_id")
               .withColumn("boarding_date", F.to_date("onboarded_at")))
     (export.repartition("boarding_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
