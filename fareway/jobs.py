@@ -14,15 +14,25 @@ from pyspark.sql import types as T
 
 from fareway.operators import history
 from fareway.functions import expressions as X
-from fareway.operators.versioning import as_of
-from fareway.plans import analytics, checks, marts, quality
-from fareway.schemas import BOARDING_RECORDS, TABLES
+from fareway.operators.versioning import as_of, current_state
+from fareway.plans import analytics, checks, incremental, marts, quality, refresh
+from fareway.schemas import BOARDING_RECORDS, REFRESH_TABLES, TABLES
 from fareway.sources import sinks
 from fareway.sources.extract import DEFAULT_CUTOFF, Warehouse
+from fareway.sources.store import SnapshotStore
 from fareway.sources.tables import Landed, new_run_dir, read_landed
+from fareway.streaming import payments as payments_stream
+from fareway.streaming import stage_windows
 
 log = logging.getLogger(__name__)
 
+CURRENT_PAYMENTS_SCHEMA = TABLES["payment_transactions"].extracted
+
+# A history replay merges this many consecutive loads per commit (about four
+# days of loads); live runs merge one load per commit.  The stored table is the
+# same either way, since newer-wins merging is order-insensitive.
+UPSERT_LOADS_PER_COMMIT = 32
+
 EXPORT_SCHEMA = T.StructType(
     [f for f in BOARDING_RECORDS.fields if f.name != "passenger_name"]
     + [T.StructField("boarding_date", T.DateType(), True)])
@@ -367,3 +377,88 @@ def trips_as_of(spark: SparkSession, source_dir: str, instant: str = "2026-04-01
 
 def out_of_order_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.out_of_order_versions(read_landed(spark, source_dir, "payment_transactions"))
+
+
+# Refresh runs.
+
+def _sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    return {name: read_landed(spark, source_dir, name) for name in REFRESH_TABLES}
+
+
+def refresh_warehouse(spark: SparkSession, source_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Full refresh into an empty warehouse; returns the route performance mart."""
+    warehouse = Warehouse(spark, new_run_dir(spark, "refresh")).create(REFRESH_TABLES)
+    result = refresh.refresh(_sources(spark, source_dir), warehouse, cutoff)
+    return result.marts["route_performance_summary"]
+
+
+def refresh_restart_after_stop(spark: SparkSession, source_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """A refresh stopped after two loads, then rerun in full; returns the raw count check."""
+    warehouse = Warehouse(spark, new_run_dir(spark, "refresh_restart")).create(REFRESH_TABLES)
+    sources = _sources(spark, source_dir)
+    refresh.load_tables(warehouse, sources, cutoff, REFRESH_TABLES[:2])
+    result = refresh.refresh(sources, warehouse, cutoff)
+    return result.checks["check_raw_counts"]
+
+
+def publish_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the thirteen marts over the landed tables; returns each view's row count."""
+    views = refresh.publish_marts(_marts(spark, source_dir).build())
+    return refresh.mart_row_counts(views, spark)
+
+
+def incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replay trips load by load with incremental extraction; returns current trips."""
+    warehouse = Warehouse(spark, new_run_dir(spark, "incremental_refresh")).create(["trips"])
+    incremental.replay_incremental(spark, read_landed(spark, source_dir, "trips"), warehouse, TABLES["trips"])
+    current = current_state(warehouse.read_raw("trips"), TABLES["trips"])
+    return current.select("id", "route_id", "status", "franchise_id", "created_at", "updated_at",
+                          "version_ts", "_load_id")
+
+
+def upsert_current_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge payments into a stored current-state table one load per commit."""
+    spec = TABLES["payment_transactions"]
+    store = SnapshotStore(spark, new_run_dir(spark, "current_payments"), CURRENT_PAYMENTS_SCHEMA)
+    stored = incremental.upsert_by_load(spark, read_landed(spark, source_dir, spec.name), store, spec,
+                                        loads_per_commit=UPSERT_LOADS_PER_COMMIT)
+    return stored.select("id", "status", "amount", "franchise_id", "created_at", "updated_at",
+                         "version_ts", "_load_id")
+
+
+# Streaming jobs over the landed tables, drained with an available-now trigger.
+
+def _drain(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def stream_current_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream landed payments into a stored current-state table; returns the table once drained."""
+    run = new_run_dir(spark, "stream_current_payments")
+    store = payments_stream.current_payments_store(spark, run)
+    stream = payments_stream.read_payment_stream(spark, source_dir, "payment_transactions.parquet")
+    _drain(payments_stream.start_current_payments(stream, store, f"{run}/checkpoint"))
+    return payments_stream.latest(store).select(
+        "id", "status", "amount", "franchise_id", "created_at", "updated_at", "version_ts", "_load_id")
+
+
+def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Maintain the daily revenue mart incrementally from streamed payment versions."""
+    run = new_run_dir(spark, "stream_daily_revenue")
+    store = payments_stream.current_payments_store(spark, run)
+    mart = payments_stream.revenue_mart_store(spark, run)
+    stream = payments_stream.read_payment_stream(spark, source_dir, "payment_transactions.parquet")
+    _drain(payments_stream.start_daily_revenue(stream, store, mart, f"{run}/checkpoint"))
+    return payments_stream.latest(mart)
+
+
+def stream_stage_boardings_15min(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Boardings per stage in 15-minute windows from a stream, late rows dropped."""
+    run = new_run_dir(spark, "stream_stage_boardings")
+    counter = stage_windows.StageWindowCounts(spark, run)
+    stream = stage_windows.read_boarding_stream(spark, source_dir, "boarding_records.parquet")
+    _drain(counter.start(stream, f"{run}/checkpoint"))
+    log.info("stage windows: %d late rows dropped", counter.late_rows)
+    return counter.counts()
