@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from fareway.operators import history
 from fareway.functions import expressions as X
 from fareway.operators.versioning import as_of, current_state
-from fareway.plans import analytics, checks, incremental, marts, quality, refresh
+from fareway.plans import analytics, approx, checks, incremental, marts, network, quality, refresh
 from fareway.schemas import BOARDING_RECORDS, REFRESH_TABLES, TABLES
 from fareway.sources import sinks
 from fareway.sources.extract import DEFAULT_CUTOFF, Warehouse
@@ -462,3 +462,43 @@ def stream_stage_boardings_15min(spark: SparkSession, source_dir: str) -> DataFr
     _drain(counter.start(stream, f"{run}/checkpoint"))
     log.info("stage windows: %d late rows dropped", counter.late_rows)
     return counter.counts()
+
+
+# The stage network.
+
+def stage_connected_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    return network.stage_connected_components(Landed(spark, source_dir).boardings)
+
+
+def stage_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    return network.stage_rank(Landed(spark, source_dir).boardings)
+
+
+def stage_hops_from_terminal(spark: SparkSession, source_dir: str) -> DataFrame:
+    return network.stage_hops_from_terminal(Landed(spark, source_dir).boardings)
+
+
+# Approximate statistics.
+
+def approx_distinct_riders_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Landed(spark, source_dir)
+    return approx.approx_distinct_riders_daily(t.boardings, t.trips)
+
+
+def approx_ride_duration_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Landed(spark, source_dir)
+    return approx.approx_ride_duration_quantiles(t.boardings, t.trips)
+
+
+def approx_frequent_od_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_frequent_od_pairs(Landed(spark, source_dir).boardings)
+
+
+# Journeys and seats.
+
+def rider_journeys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.rider_journeys(Landed(spark, source_dir).boardings)
+
+
+def seat_double_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.seat_double_bookings(Landed(spark, source_dir).boardings)

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareway.functions import expressions as X
+from fareway.operators.intervals import overlapping_pairs
+from fareway.operators.sessions import sessionize
 from fareway.plans.marts import REVENUE, successful_payments, valid_boardings
 
 FORECAST_START = "2026-04-19"
@@ -295,3 +297,24 @@ def trip_mileage_check(trips: DataFrame) -> DataFrame:
     )
     return flagged.where(F.col("backwards_odometer") | F.col("distance_mismatch")
                          | F.col("arrives_before_departure"))
+
+
+def rider_journeys(boardings: DataFrame, gap_minutes: float = 60.0) -> DataFrame:
+    """Boardings of each rider at most ``gap_minutes`` apart form one journey."""
+    rows = valid_boardings(boardings).where(F.col("user_id").isNotNull() & F.col("onboarded_at").isNotNull())
+    legs = sessionize(rows.select("user_id", "trip_id", "onboarded_at"), "user_id", "onboarded_at", gap_minutes)
+    return (legs.groupBy("user_id", F.col("session_start").alias("journey_start"))
+            .agg(F.max("onboarded_at").alias("journey_end"), _count().alias("legs"),
+                 F.count_distinct("trip_id").alias("distinct_trips")))
+
+
+def seat_double_bookings(boardings: DataFrame) -> DataFrame:
+    """Seats on a trip held by two valid boardings at overlapping times."""
+    seat = X.trim_spaces("seat_number")
+    seated = (valid_boardings(boardings)
+              .where(F.col("onboarded_at").isNotNull())
+              .withColumn("seat", F.upper(seat))
+              .where(F.col("seat").isNotNull() & ~F.col("seat").isin("", "STANDING")))
+    counted = overlapping_pairs(seated, ["trip_id", "seat"], "onboarded_at", "alighted_at", "id")
+    return (counted.where(F.col("overlapping_pairs") > 0)
+            .select("trip_id", "seat", F.col("intervals").alias("boardings"), "overlapping_pairs"))
