@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from fareway.operators import history
 from fareway.functions import expressions as X
 from fareway.operators.versioning import as_of, current_state
-from fareway.plans import analytics, approx, checks, incremental, marts, network, quality, refresh
+from fareway.plans import analytics, approx, checks, incremental, marts, models, network, quality, refresh
 from fareway.schemas import BOARDING_RECORDS, REFRESH_TABLES, TABLES
 from fareway.sources import sinks
 from fareway.sources.extract import DEFAULT_CUTOFF, Warehouse
@@ -502,3 +502,22 @@ def rider_journeys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def seat_double_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.seat_double_bookings(Landed(spark, source_dir).boardings)
+
+
+# Models.
+
+def ridership_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.ridership_forecast(operations(Landed(spark, source_dir)))
+
+
+def payment_failure_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.payment_failure_model(Landed(spark, source_dir).payments)
+
+
+def rider_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Landed(spark, source_dir)
+    return models.rider_segments(t.boardings, t.payments)
+
+
+def trip_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.trip_anomaly_scores(operations(Landed(spark, source_dir)))
