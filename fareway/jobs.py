@@ -140,8 +140,7 @@ def trip_revenue_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def trip_passenger_revenue_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Landed(spark, source_dir)
-    return marts.trip_passenger_revenue_summary(
-        marts.trip_passenger_summary(t.boardings), marts.trip_revenue_summary(t.boardings, t.payments))
+    return marts.trip_passenger_revenue_summary(marts.trip_boarding_rollup(t.boardings, t.payments))
 
 
 def trip_operations_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -151,9 +150,7 @@ def trip_operations_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def operations(t: Landed) -> DataFrame:
     """Trip operations mart over one set of landed tables."""
     return marts.trip_operations_summary(
-        marts.trip_context(t.trips),
-        marts.trip_passenger_summary(t.boardings),
-        marts.trip_revenue_summary(t.boardings, t.payments))
+        marts.trip_context(t.trips), marts.trip_boarding_rollup(t.boardings, t.payments))
 
 
 def daily_operations_summary(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -143,24 +143,57 @@ def trip_revenue_summary(boardings: DataFrame, payments: DataFrame) -> DataFrame
                  X.money_sum().alias("linked_trip_revenue")))
 
 
+def trip_boarding_rollup(boardings: DataFrame, payments: DataFrame) -> DataFrame:
+    """Passengers, boarding times and linked revenue of every trip with a valid boarding, in one pass.
+
+    Valid boardings meet successful payments on the payment id.  Boardings
+    without a real payment id (NULL or the zero UUID, often a large share) get
+    their own id as join key on a side that can never match, so they spread
+    evenly instead of piling onto one reducer.  A first aggregation per (trip,
+    payment) keeps each payment once per trip; a second one per trip adds up
+    boardings, times and distinct payments.  Both aggregations combine map-side,
+    so a trip holding many boardings is reduced before it is shuffled.
+    """
+    real = X.is_real_id("payment_txn_id")
+    keyed = valid_boardings(boardings).select(
+        "trip_id", "onboarded_at",
+        F.when(real, F.col("payment_txn_id")).otherwise(F.col("id")).alias("_pay_key"),
+        real.alias("_real"))
+    paid = successful_payments(payments).select(
+        F.col("id").alias("_pay_key"), F.lit(True).alias("_real"), "amount", F.lit(True).alias("_paid"))
+    joined = keyed.join(paid, ["_pay_key", "_real"], "left")
+    per_payment = (joined.groupBy("trip_id", "_pay_key", "_real")
+                   .agg(_count().alias("_boardings"), F.min("onboarded_at").alias("_first"),
+                        F.max("onboarded_at").alias("_last"), F.max("_paid").alias("_paid"),
+                        F.max("amount").alias("_amount")))
+    paid_now = F.coalesce(F.col("_paid"), F.lit(False))
+    return (per_payment.groupBy("trip_id")
+            .agg(F.sum("_boardings").alias("passenger_count"),
+                 F.min("_first").alias("first_boarding_time"),
+                 F.max("_last").alias("last_boarding_time"),
+                 F.count_if(paid_now).alias("successful_payment_transactions"),
+                 F.coalesce(F.sum(F.when(paid_now, F.coalesce("_amount", F.lit(0).cast("decimal(18,2)")))),
+                            F.lit(0)).cast(REVENUE).alias("linked_trip_revenue")))
+
+
 def _zero_filled(measure: str, dtype: str) -> Column:
     return F.coalesce(F.col(measure), F.lit(0).cast(dtype)).alias(measure)
 
 
-def trip_passenger_revenue_summary(passengers: DataFrame, revenue: DataFrame) -> DataFrame:
-    """Trips with a valid boarding, with linked revenue zero-filled."""
-    return passengers.join(revenue, "trip_id", "left").select(
-        "trip_id", "passenger_count", "first_boarding_time", "last_boarding_time",
-        _zero_filled("successful_payment_transactions", "bigint"),
-        _zero_filled("linked_trip_revenue", REVENUE),
-    )
+def trip_passenger_revenue_summary(rollup: DataFrame) -> DataFrame:
+    """Trips with a valid boarding, with passengers, boarding times and linked revenue zero-filled."""
+    return rollup.select("trip_id", "passenger_count", "first_boarding_time", "last_boarding_time",
+                         "successful_payment_transactions", "linked_trip_revenue")
 
 
-def trip_operations_summary(context: DataFrame, passengers: DataFrame, revenue: DataFrame) -> DataFrame:
-    """Every current trip with recorded and calculated passengers and linked revenue."""
-    p = passengers.select("trip_id", F.col("passenger_count").alias("calculated_passenger_count"),
-                          "first_boarding_time", "last_boarding_time")
-    joined = context.join(p, "trip_id", "left").join(revenue, "trip_id", "left")
+def trip_operations_summary(context: DataFrame, rollup: DataFrame) -> DataFrame:
+    """Every current trip with recorded and calculated passengers and linked revenue.
+
+    ``rollup`` is :func:`trip_boarding_rollup`; boardings whose trip is not a
+    current trip drop out here.
+    """
+    per_trip = rollup.withColumnRenamed("passenger_count", "calculated_passenger_count")
+    joined = context.join(per_trip, "trip_id", "left")
     return joined.select(
         "trip_id", "trip_date", "route_id", "bus_id", "driver_id", "conductor_id", "franchise_id",
         "departure_time", "arrival_time", "trip_status", "direction", "billing_method",
@@ -243,8 +276,9 @@ class Marts:
         m6 = route_context(self.routes)
         m7 = trip_context(self.trips)
         m8 = trip_revenue_summary(self.boardings, self.payments)
-        m9 = trip_passenger_revenue_summary(m1, m8)
-        m10 = trip_operations_summary(m7, m1, m8)
+        rollup = trip_boarding_rollup(self.boardings, self.payments)
+        m9 = trip_passenger_revenue_summary(rollup)
+        m10 = trip_operations_summary(m7, rollup)
         m11 = daily_operations_summary(m10)
         m12 = trip_operations_route_enriched(m10, m6)
         m13 = route_performance_summary(m12)
