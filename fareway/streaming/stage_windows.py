@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -76,13 +76,11 @@ class StageWindowCounts:
         marks = bounded_broadcast(load_watermarks(rows, carried), MAX_LOADS_PER_BATCH)
         judged = rows.join(marks, LOAD_ID)
         on_time = F.col("_watermark").isNull() | (F.col("onboarded_at") >= F.col("_watermark"))
-        seen = Observation()
-        accepted = (judged.observe(seen, F.count_if(~on_time).alias("late"))
-                    .where(on_time)
+        accepted = (judged.where(on_time)
                     .select("onboard_stage_id", F.window("onboarded_at", WINDOW).start.alias("window_start"), "id")
                     .distinct())
         accepted.write.mode("overwrite").parquet(f"{self.root}/accepted/batch-{batch_id}")
-        late = int(seen.get["late"])
+        late = judged.agg(F.count_if(~on_time)).collect()[0][0]
         self.late_rows += late
         log.info("stage windows batch %d: %d late rows dropped", batch_id, late)
         running_max = F.max("_load_max")
