@@ -42,27 +42,27 @@ EXPORT_SCHEMA = T.StructType(
 
 def current_boarding_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """Newest version of every boarding."""
-    return Landed(spark, source_dir).boardings
+    return Landed(spark, source_dir).current("boarding_records", deterministic=True)
 
 
 def current_payment_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Newest version of every payment."""
-    return Landed(spark, source_dir).payments
+    return Landed(spark, source_dir).current("payment_transactions", deterministic=True)
 
 
 def current_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Newest version of every trip."""
-    return Landed(spark, source_dir).trips
+    return Landed(spark, source_dir).current("trips", deterministic=True)
 
 
 def current_routes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Newest version of every route, soft-deleted ones included."""
-    return Landed(spark, source_dir).routes
+    return Landed(spark, source_dir).current("routes", deterministic=True)
 
 
 def current_buses(spark: SparkSession, source_dir: str) -> DataFrame:
     """Newest version of every bus."""
-    return Landed(spark, source_dir).buses
+    return Landed(spark, source_dir).current("buses", deterministic=True)
 
 
 # Extraction into a fresh warehouse.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareway.functions import expressions as X
-from fareway.operators.versioning import latest_version, version_history
+from fareway.operators.versioning import deterministic_ties, latest_version, version_history
 from fareway.schemas import LOAD_ID, PAYMENT_TRANSACTIONS, VERSION_TS
 
 
@@ -50,7 +50,8 @@ def route_history_intervals(raw_routes: DataFrame) -> DataFrame:
     """Each distinct route version with the interval during which it was current."""
     versioned = raw_routes.withColumn(VERSION_TS, X.version_stamp())
     ties = [c for c in raw_routes.columns if c not in ("route_id", LOAD_ID, "_loaded_at")]
-    versions = latest_version(versioned, ["route_id", VERSION_TS], [F.col(LOAD_ID)], ties)
+    versions = latest_version(versioned, ["route_id", VERSION_TS], [F.col(LOAD_ID)],
+                              ties if deterministic_ties(raw_routes) else [])
     w = Window.partitionBy("route_id").orderBy(VERSION_TS)
     return versions.select(
         "route_id", F.col(VERSION_TS).alias("valid_from"),

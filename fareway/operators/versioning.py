@@ -22,6 +22,17 @@ from fareway.functions import expressions as X
 from fareway.schemas import LOAD_ID, VERSION_TS, TableSpec
 
 
+# Session option: when "true", rows tied on version and load are told apart by
+# their full content, so reruns keep the same row.  It makes every resolution
+# read and shuffle all columns, so it is off by default: without it, any one of
+# the tied rows is kept and scans read only the columns a query uses.
+DETERMINISTIC_TIES = "fareway.deterministicTies"
+
+
+def deterministic_ties(df: DataFrame) -> bool:
+    return df.sparkSession.conf.get(DETERMINISTIC_TIES, "false").lower() == "true"
+
+
 def _ordering(order: Sequence[Column | str]) -> list[Column]:
     """Descending order where NULL ranks below every value."""
     return [X.col(c).desc_nulls_last() for c in order]
@@ -56,14 +67,19 @@ def version_order(spec: TableSpec, df: DataFrame) -> list[Column]:
     return [version, F.col(LOAD_ID)]
 
 
-def current_state(df: DataFrame, spec: TableSpec) -> DataFrame:
+def current_state(df: DataFrame, spec: TableSpec, deterministic: bool | None = None) -> DataFrame:
     """Newest version of every key of a landed or raw table.
 
     Returns the source columns of the kept row, then ``version_ts`` (for every
-    table but boardings), then ``_load_id``.
+    table but boardings), then ``_load_id``.  ``deterministic`` breaks ties on
+    version and load by full row content; by default the session option
+    decides.  Jobs that return whole rows read every column anyway and pass
+    ``True``.
     """
     df = with_version(df, spec)
-    ties = [c for c in spec.columns if c != spec.key]
+    if deterministic is None:
+        deterministic = deterministic_ties(df)
+    ties = [c for c in spec.columns if c != spec.key] if deterministic else []
     resolved = latest_version(df, spec.key, version_order(spec, df), ties)
     out = spec.columns + ([VERSION_TS] if spec.stamps_version else []) + [LOAD_ID]
     return resolved.select(*out)
@@ -75,8 +91,9 @@ def version_history(df: DataFrame, key: str, version: Column | str, tie_break: S
     Exact repeats collapse and, among rows sharing key and version, the one
     with the greatest ``_load_id`` is kept (then the greatest ``tie_break``).
     """
+    ties = tie_break if deterministic_ties(df) else []
     return latest_version(df.withColumn("_version", X.col(version)), [key, "_version"],
-                          [F.col(LOAD_ID)], tie_break).drop("_version")
+                          [F.col(LOAD_ID)], ties).drop("_version")
 
 
 def as_of(df: DataFrame, spec: TableSpec, instant: str, loaded_at: str = "_loaded_at") -> DataFrame:
@@ -84,6 +101,6 @@ def as_of(df: DataFrame, spec: TableSpec, instant: str, loaded_at: str = "_loade
     df = with_version(df, spec)
     cutoff = F.lit(instant).cast("timestamp_ntz")
     known = df.where((F.col(VERSION_TS) <= cutoff) & (F.col(loaded_at) <= cutoff))
-    ties = [c for c in spec.columns if c != spec.key]
+    ties = [c for c in spec.columns if c != spec.key] if deterministic_ties(df) else []
     return latest_version(known, spec.key, [F.col(VERSION_TS), F.col(LOAD_ID)], ties)
 

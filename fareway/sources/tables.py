@@ -44,8 +44,8 @@ class Landed:
     def raw(self, name: str) -> DataFrame:
         return read_landed(self.spark, self.source_dir, name)
 
-    def current(self, name: str) -> DataFrame:
-        return current_state(self.raw(name), TABLES[name])
+    def current(self, name: str, deterministic: bool | None = None) -> DataFrame:
+        return current_state(self.raw(name), TABLES[name], deterministic)
 
     @cached_property
     def boardings(self) -> DataFrame:
