@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareway.plans.quality import PAYMENT_RULES, payment_rejection_reason
@@ -19,20 +19,18 @@ class QuarantineReport:
 def quarantine_payments(raw_payments: DataFrame, clean_path: str, quarantine_path: str) -> QuarantineReport:
     """Split landed payments into a clean table and a quarantine table with a reason.
 
-    Each output is written in one pass over the input; the counts per reason
-    are observed on the quarantine write rather than computed by another scan.
+    Each output is written in one pass over the input.  The clean count comes
+    from the written files' Parquet footers, and the counts per reason from
+    the quarantine table, which holds only the rejected rows.
     """
     checked = raw_payments.withColumn("reason", payment_rejection_reason())
-    clean_seen = Observation()
-    (checked.where(F.col("reason").isNull()).drop("reason")
-     .observe(clean_seen, F.count(F.lit(1)).alias("rows"))
-     .write.mode("overwrite").parquet(clean_path))
-    rejected_seen = Observation()
-    (checked.where(F.col("reason").isNotNull())
-     .observe(rejected_seen, *[F.count_if(F.col("reason") == F.lit(r)).alias(r) for r in PAYMENT_RULES])
-     .write.mode("overwrite").parquet(quarantine_path))
-    return QuarantineReport(int(clean_seen.get["rows"]),
-                            {r: int(rejected_seen.get[r]) for r in PAYMENT_RULES})
+    checked.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(clean_path)
+    checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+    spark = raw_payments.sparkSession
+    rejected = {r["reason"]: r["n"] for r in spark.read.parquet(quarantine_path)
+                .groupBy("reason").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return QuarantineReport(spark.read.parquet(clean_path).count(),
+                            {rule: rejected.get(rule, 0) for rule in PAYMENT_RULES})
 
 
 def export_without_personal_data(current_boardings: DataFrame, path: str) -> DataFrame:
