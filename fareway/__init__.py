@@ -5,5 +5,3 @@ raw tables, resolved to their newest version, and turned into reporting marts,
 control checks and operational analytics, all as composable DataFrame
 transformations.
 """
-
-__all__ = ["schemas"]

@@ -107,11 +107,6 @@ def hours_between(start: Column | str, end: Column | str) -> Column:
     return F.timestamp_diff("MICROSECOND", col(start), col(end)) / F.lit(3_600_000_000.0)
 
 
-def sum_or_zero(c: Column | str) -> Column:
-    """Sum with NULL taken as 0, and 0 (not NULL) over no rows."""
-    return F.coalesce(F.sum(F.coalesce(col(c), F.lit(0))), F.lit(0))
-
-
 def money_sum(c: Column | str = "amount") -> Column:
     """Sum of a DECIMAL(18,2) amount with NULL as 0; the result is DECIMAL(28,2)."""
     return F.sum(F.coalesce(col(c), F.lit(0).cast("decimal(18,2)")))

@@ -16,8 +16,6 @@ from fareway.operators.intervals import overlapping_pairs
 from fareway.operators.sessions import sessionize
 from fareway.plans.marts import REVENUE, successful_payments, valid_boardings
 
-FORECAST_START = "2026-04-19"
-
 
 def _count():
     return F.count(F.lit(1))

@@ -38,10 +38,6 @@ class _Markers:
         row = markers.orderBy(F.desc("version")).limit(1).collect()
         return (row[0]["version"], row[0]["position"]) if row else None
 
-    def exists(self, version: int) -> bool:
-        markers = self.spark.read.schema(MARKER).json(f"{self.folder}/marker-*")
-        return not markers.where(F.col("version") == version).isEmpty()
-
     def write(self, version: int, position: str | None) -> None:
         marker = self.spark.createDataFrame([(version, position)], MARKER)
         marker.coalesce(1).write.mode("overwrite").json(f"{self.folder}/marker-{version}")
