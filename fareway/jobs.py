@@ -518,3 +518,9 @@ def rider_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def trip_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.trip_anomaly_scores(operations(Landed(spark, source_dir)))
+
+
+def fare_shortfall_by_route(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Collected against expected fares per live route."""
+    t = Landed(spark, source_dir)
+    return analytics.fare_shortfall_by_route(t.boardings, t.payments, t.trips, t.routes)

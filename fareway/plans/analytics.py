@@ -316,3 +316,34 @@ def seat_double_bookings(boardings: DataFrame) -> DataFrame:
     counted = overlapping_pairs(seated, ["trip_id", "seat"], "onboarded_at", "alighted_at", "id")
     return (counted.where(F.col("overlapping_pairs") > 0)
             .select("trip_id", "seat", F.col("intervals").alias("boardings"), "overlapping_pairs"))
+
+
+def fare_shortfall_by_route(boardings: DataFrame, payments: DataFrame, trips: DataFrame,
+                            routes: DataFrame) -> DataFrame:
+    """Collected against expected fares per live route, for revenue-leakage audits.
+
+    A successful payment cited by valid boardings of a trip is expected to
+    cover the route's fare once per boarding that cites it on that trip.
+    Fares are quoted in the operator's currency (UGX), so only payments in
+    that currency are compared.  Boardings are reduced to (trip, payment)
+    grain before meeting trips and routes.
+    """
+    currency = X.normalize_label("currency", X.DEFAULT_CURRENCY, upper=True)
+    paid = (successful_payments(payments).where(currency == F.lit(X.DEFAULT_CURRENCY))
+            .select(F.col("id").alias("payment_txn_id"), "amount"))
+    covered = (valid_boardings(boardings).where(X.is_real_id("payment_txn_id"))
+               .groupBy("trip_id", "payment_txn_id").agg(_count().alias("boardings"))
+               .join(paid, "payment_txn_id"))
+    routed = trips.where(F.col("route_id").isNotNull()).select(F.col("id").alias("trip_id"), "route_id")
+    fares = (routes.where(F.col("deleted_at").isNull() & F.col("fare_amount").isNotNull())
+             .select("route_id", "fare_amount"))
+    priced = covered.join(routed, "trip_id").join(fares, "route_id").withColumn(
+        "expected", F.col("fare_amount") * F.col("boardings"))
+    amount = F.coalesce(F.col("amount"), F.lit(0).cast("decimal(18,2)"))
+    gap = F.greatest(F.col("expected") - amount, F.lit(0).cast("decimal(18,2)"))
+    return (priced.groupBy("route_id")
+            .agg(_count().alias("payments"), F.sum("boardings").alias("boardings"),
+                 F.sum("expected").cast(REVENUE).alias("expected_revenue"),
+                 F.sum(amount).cast(REVENUE).alias("collected_revenue"),
+                 F.count_if(amount < F.col("expected")).alias("underpaid_payments"),
+                 F.sum(gap).cast(REVENUE).alias("shortfall")))

@@ -1,0 +1,50 @@
+-- Collected against expected fares per live route.
+WITH
+cur_boardings AS (
+  SELECT * EXCLUDE (_loaded_at, _rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY id
+             ORDER BY coalesce(updated_at, created_at) DESC NULLS LAST, _load_id DESC,
+                      trip_id DESC NULLS LAST, user_id DESC NULLS LAST, payment_txn_id DESC NULLS LAST, onboard_stage_id DESC NULLS LAST, verified_by_id DESC NULLS LAST, alighted_at DESC NULLS LAST, alight_stage_id DESC NULLS LAST, onboarded_at DESC NULLS LAST, seat_number DESC NULLS LAST, created_at DESC NULLS LAST, updated_at DESC NULLS LAST, status DESC NULLS LAST, alighting_distance DESC NULLS LAST, boarding_distance DESC NULLS LAST, passenger_name DESC NULLS LAST) AS _rn
+    FROM boarding_records) WHERE _rn = 1),
+valid_boardings AS (
+  SELECT * FROM cur_boardings
+  WHERE lower(trim(coalesce(status, ''), ' ')) IN ('onboarded', 'alighted') AND trip_id IS NOT NULL),
+cur_payments AS (
+  SELECT * EXCLUDE (_load_id, _loaded_at, _rn, version_ts), version_ts, _load_id FROM (
+    SELECT *, coalesce(updated_at, created_at, _loaded_at) AS version_ts,
+           row_number() OVER (PARTITION BY id
+             ORDER BY coalesce(updated_at, created_at, _loaded_at) DESC, _load_id DESC,
+                      user_id DESC NULLS LAST, ticket_id DESC NULLS LAST, pass_id DESC NULLS LAST, amount DESC NULLS LAST, currency DESC NULLS LAST, external_id DESC NULLS LAST, reference_id DESC NULLS LAST, payment_method DESC NULLS LAST, status DESC NULLS LAST, financial_transaction_id DESC NULLS LAST, franchise_id DESC NULLS LAST, created_at DESC NULLS LAST, updated_at DESC NULLS LAST) AS _rn
+    FROM payment_transactions) WHERE _rn = 1),
+successful AS (
+  SELECT * FROM cur_payments WHERE lower(trim(coalesce(status, ''), ' ')) = 'successful'),
+cur_trips AS (
+  SELECT * EXCLUDE (_load_id, _loaded_at, _rn, version_ts), version_ts, _load_id FROM (
+    SELECT *, coalesce(updated_at, created_at, _loaded_at) AS version_ts,
+           row_number() OVER (PARTITION BY id
+             ORDER BY coalesce(updated_at, created_at, _loaded_at) DESC, _load_id DESC,
+                      bus_id DESC NULLS LAST, route_id DESC NULLS LAST, driver_id DESC NULLS LAST, conductor_id DESC NULLS LAST, departure_time DESC NULLS LAST, arrival_time DESC NULLS LAST, created_at DESC NULLS LAST, updated_at DESC NULLS LAST, status DESC NULLS LAST, passenger_count DESC NULLS LAST, total_passengers_carried DESC NULLS LAST, start_mileage DESC NULLS LAST, end_mileage DESC NULLS LAST, distance_covered DESC NULLS LAST, direction DESC NULLS LAST, billing_method DESC NULLS LAST, franchise_id DESC NULLS LAST) AS _rn
+    FROM trips) WHERE _rn = 1),
+cur_routes AS (
+  SELECT * EXCLUDE (_load_id, _loaded_at, _rn, version_ts), version_ts, _load_id FROM (
+    SELECT *, coalesce(updated_at, created_at, _loaded_at) AS version_ts,
+           row_number() OVER (PARTITION BY route_id
+             ORDER BY coalesce(updated_at, created_at, _loaded_at) DESC, _load_id DESC,
+                      route_code DESC NULLS LAST, name DESC NULLS LAST, distance_km DESC NULLS LAST, fare_amount DESC NULLS LAST, city_id DESC NULLS LAST, stage_ids DESC NULLS LAST, created_at DESC NULLS LAST, updated_at DESC NULLS LAST, deployment_type DESC NULLS LAST, number_of_stages DESC NULLS LAST, max_fare DESC NULLS LAST, destination_city_id DESC NULLS LAST, start_stage_name DESC NULLS LAST, end_stage_name DESC NULLS LAST, status DESC NULLS LAST, start_coordinates DESC NULLS LAST, end_coordinates DESC NULLS LAST, deleted_at DESC NULLS LAST, stage_buffer DESC NULLS LAST, price_km DESC NULLS LAST, franchise_id DESC NULLS LAST) AS _rn
+    FROM routes) WHERE _rn = 1),
+covered AS (
+  SELECT b.trip_id, b.payment_txn_id, count(*) AS boardings, any_value(p.amount) AS amount
+  FROM valid_boardings b JOIN successful p ON p.id = b.payment_txn_id
+  WHERE upper(trim(coalesce(p.currency, 'UGX'), ' ')) = 'UGX'
+    AND b.payment_txn_id <> '00000000-0000-0000-0000-000000000000'
+  GROUP BY 1, 2),
+priced AS (
+  SELECT t.route_id, c.boardings, coalesce(c.amount, 0) AS amount, r.fare_amount * c.boardings AS expected
+  FROM covered c JOIN cur_trips t ON t.id = c.trip_id
+  JOIN cur_routes r ON r.route_id = t.route_id
+  WHERE t.route_id IS NOT NULL AND r.deleted_at IS NULL AND r.fare_amount IS NOT NULL)
+SELECT route_id, count(*) AS payments, CAST(sum(boardings) AS BIGINT) AS boardings,
+       sum(expected) AS expected_revenue, sum(amount) AS collected_revenue,
+       count(*) FILTER (WHERE amount < expected) AS underpaid_payments,
+       sum(greatest(expected - amount, 0)) AS shortfall
+FROM priced GROUP BY route_id
