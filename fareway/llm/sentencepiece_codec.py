@@ -84,7 +84,7 @@ def encode_pieces(text: Column, model_file: str) -> Column:
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         codec = load_codec(model_file)
-        return pa.array((None if t is None else codec.encode(t) for t in map(pa.Scalar.as_py, texts)),
+        return pa.array((None if t is None else codec.encode(t) for t in (x.as_py() for x in texts)),
                         pa.list_(pa.int32()))
 
     return encode(text)
@@ -96,7 +96,7 @@ def decode_pieces(ids: Column, model_file: str) -> Column:
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
         codec = load_codec(model_file)
-        return pa.array((None if x is None else codec.decode(x) for x in map(pa.Scalar.as_py, lists)), pa.string())
+        return pa.array((None if x is None else codec.decode(x) for x in (ids.as_py() for ids in lists)), pa.string())
 
     return decode(ids)
 

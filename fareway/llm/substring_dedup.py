@@ -9,23 +9,17 @@ at the ends of a repeat, are their windows compared one by one. No pair of docum
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareway.llm.word_hashes import RunHashes, WordHashes
+from fareway.llm.storage import stored
+from fareway.llm.word_hashes import RunHashes, hash_words, word_places
 
-WORD = re.compile(rb"[^\x20\x09-\x0D]+")
-
-
-@lru_cache(maxsize=1)
-def word_hashes() -> WordHashes:
-    return WordHashes()
+PLACES = (1 << 30) - 1  # more words than a text can have
 
 
 def _stretches(hashes: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -33,8 +27,14 @@ def _stretches(hashes: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     runs, seed = RunHashes(hashes), max(length // 3, 1)
     starts = np.arange(len(hashes) - seed + 1)
     seeds = runs.run(starts, starts + seed)
-    held = np.lib.stride_tricks.sliding_window_view(seeds, length - seed + 1)
-    anchor = held.argmin(axis=1) + np.arange(len(held))
+    # The place in the low bits makes the leftmost of equal hashes the least.
+    least = seeds & ~np.uint64(PLACES) | starts.astype(np.uint64)
+    width, span = 1, length - seed + 1
+    while width < span:  # least[i] is the minimum of the next ``width`` seeds
+        step = min(width, span - width)
+        least = np.minimum(least[:len(least) - step], least[step:])
+        width += step
+    anchor = (least & np.uint64(PLACES)).astype(np.int64)
     first = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
     last = np.concatenate([first[1:], [len(anchor)]]) - 1
     return seeds[anchor[first]], runs.run(first, last + length), first, last
@@ -45,9 +45,9 @@ def _find_stretches(docs: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             rows, found = [], []
             for row, text in enumerate(batch.column("text")):
-                words = (text.as_py() or b"").split()
+                words = hash_words(text.as_py())
                 if len(words) >= length:
-                    found.append(_stretches(word_hashes().of(words), length))
+                    found.append(_stretches(words, length))
                     rows.append(np.full(len(found[-1][0]), row))
             if found:
                 kept = batch.select(["doc", "content"]).take(pa.array(np.concatenate(rows)))
@@ -67,7 +67,7 @@ def _single_windows(wanted: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             rows, columns = [], []
             for row, (text, stretches) in enumerate(zip(batch.column("text"), batch.column("stretches"))):
-                runs = RunHashes(word_hashes().of(text.as_py().split()))
+                runs = RunHashes(hash_words(text.as_py()))
                 for s in stretches.as_py():
                     starts = s["first"] + np.arange(s["windows"])
                     rows.append(np.full(len(starts), row))
@@ -90,8 +90,9 @@ def _without(text: Column, spans: Column) -> Column:
         kept, counts, removed = [], [], []
         for text, spans in zip(texts, lists):
             text, spans, lost = text.as_py(), spans.as_py(), 0
+            places = word_places(text)[0].tolist()
+            n = len(places)
             if spans:
-                places = [m.start() for m in WORD.finditer(text)]
                 places.append(len(text))
                 parts, at = [], 0
                 for span in sorted(spans, key=lambda s: s["start"]):
@@ -100,9 +101,7 @@ def _without(text: Column, spans: Column) -> Column:
                         parts.append(text[places[at]:places[start]] if at else text[:places[start]])
                         lost, at = lost + end - start, end
                 parts.append(text[places[at]:])
-                text, n = b"".join(parts), len(places) - 1
-            else:
-                n = len((text or b"").split())
+                text = b"".join(parts)
             kept.append(text)
             counts.append(n)
             removed.append(lost)
@@ -120,23 +119,21 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     no words. Rows with a null key count as the last; rows with equal keys don't count as earlier than each other.
     """
     scanned = docs.select(F.col(key).alias("doc"), F.xxhash64(text).alias("content"), F.col(text).cast("binary").alias("text"))
-    stretches = _find_stretches(scanned, length)
-    order = [F.col("doc").isNull().alias("last"), "doc"]
-    earliest = (stretches.groupBy("anchor", "stretch")
-                .agg(F.min(F.struct(*order, "content", "first", "windows")).alias("source"), F.count("*").alias("copies")))
-    disputed = earliest.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    wanted = (earliest.join(disputed, "anchor")
+    stretches = stored(_find_stretches(scanned, length))
+    disputed = stretches.groupBy("anchor").agg((F.min("stretch") < F.max("stretch")).alias("disputed")).where("disputed")
+    by_key = F.struct(F.col("doc").isNull().alias("last"), "doc", "content", "first", "windows")
+    wanted = (stretches.join(disputed, "anchor", "left_semi").groupBy("anchor", "stretch").agg(F.min(by_key).alias("source"))
               .groupBy("source.doc", "source.content")
               .agg(F.collect_list(F.struct("anchor", "stretch", "source.first", "source.windows")).alias("stretches")))
-    windows = _single_windows(
+    windows = stored(_single_windows(
         scanned.join(wanted, scanned["doc"].eqNullSafe(wanted["doc"]) & (scanned["content"] == wanted["content"]))
-        .select(scanned["doc"], "text", "stretches"), length)
+        .select(scanned["doc"], "text", "stretches"), length))
     sources = windows.groupBy("window").agg(F.min("doc").alias("source"), F.count("*").alias("n")).where("n > 1")
     repeated = F.col("source") < F.coalesce(F.col("doc"), F.col("source"))
     partly = (windows.join(sources, "window").where(repeated | (F.col("doc").isNull() & F.col("source").isNotNull()))
               .groupBy("anchor", "stretch").agg(F.collect_set("offset").alias("offsets")))
-    known = (earliest.join(partly, ["anchor", "stretch"], "left").where("copies > 1 or offsets is not null")
-             .select("anchor", "stretch", F.col("source.doc").alias("source"), "offsets"))
+    known = (stretches.groupBy("anchor", "stretch").agg(F.min("doc").alias("source"), F.count("*").alias("copies"))
+             .join(partly, ["anchor", "stretch"], "left").where("copies > 1 or offsets is not null"))
     whole = (F.col("source") < F.col("doc")) | (F.col("doc").isNull() & F.col("source").isNotNull())
     covered = F.when(whole, F.array(F.struct(F.col("first").alias("start"), (F.col("first") + F.col("windows") - 1 + length).alias("end")))
                      ).otherwise(F.transform("offsets", lambda o: F.struct((F.col("first") + o).alias("start"),
