@@ -90,7 +90,7 @@ class Transducer:
     needs them and kept for later texts, up to ``most_states`` (then it starts over).
     """
 
-    def __init__(self, lexicon: Lexicon, most_states: int = 100_000) -> None:
+    def __init__(self, lexicon: Lexicon, most_states: int = 300_000) -> None:
         self.lexicon, self.most_states = lexicon, most_states
         self._reset()
 

@@ -37,7 +37,8 @@ def shingle_set(text: bytes | None, n: int) -> np.ndarray:
     words = RunHashes(BYTES[np.frombuffer(text, np.uint8)]).run(starts, ends)
     first = np.arange(max(len(words) - n + 1, 1))
     last = np.minimum(first + n, len(words))
-    length = np.minimum(ends[last - 1] - starts[first], 255).astype(np.uint64)
+    letters = np.concatenate([[0], np.cumsum(ends - starts)])
+    length = np.minimum(letters[last] - letters[first], 255).astype(np.uint64)
     return np.unique((np.uint64(255) - length) << np.uint64(56) | RunHashes(words).run(first, last) >> np.uint64(8))
 
 
