@@ -37,8 +37,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         moved = best.join(labels.withColumnRenamed("label", "_old"), "id").where(F.col("label") < F.col("_old"))
         labels = best
         if moved.isEmpty():
-            break
-    return labels
+            return labels
+    raise RuntimeError(f"labels still move after {max_rounds} rounds")
 
 
 def component_sizes(labels: DataFrame) -> DataFrame:
@@ -91,9 +91,9 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = DAMPING,
         rounds += rounds_per_checkpoint
         change = (ranks.join(start.withColumnRenamed("rank", "_old"), ranks["id"].eqNullSafe(start["id"]))
                   .agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).collect()[0][0])
-        if change is not None and change < tolerance:
-            break
-    return ranks.where(F.col("id").isNotNull())
+        if change is None or change < tolerance:
+            return ranks.where(F.col("id").isNotNull())
+    raise RuntimeError(f"ranks still change after {max_rounds} rounds")
 
 
 def shortest_hops(source: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
@@ -111,6 +111,6 @@ def shortest_hops(source: DataFrame, edges: DataFrame, max_rounds: int = 10_000)
                 .join(reached.select("id"), "id", "left_anti"))
         frontier = step.select("id", "source", F.lit(level).alias("hops")).checkpoint()
         if frontier.isEmpty():
-            break
+            return reached
         reached = reached.unionByName(frontier).checkpoint()
-    return reached
+    raise RuntimeError(f"vertices are still being reached after {max_rounds} rounds")

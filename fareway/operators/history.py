@@ -65,16 +65,18 @@ def out_of_order_versions(raw_payments: DataFrame) -> DataFrame:
 
     For each distinct (id, version, load), the newer versions are the rows of
     the same id with a strictly greater version.  A range frame over the
-    version (as microseconds, descending) gives the greatest newer version and
-    the smallest load that carried one, without pairing rows.
+    version (as microseconds, descending) gives the smallest load that carried
+    one, and a range frame over the load gives the greatest version that had
+    landed before the row, without pairing rows.
     """
     rows = raw_payments.select("id", X.version_stamp().alias(VERSION_TS), LOAD_ID).distinct()
     neg_micros = -F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col(VERSION_TS))
     newer = (Window.partitionBy("id").orderBy("_neg")
              .rangeBetween(Window.unboundedPreceding, -1))
+    earlier = Window.partitionBy("id").orderBy(LOAD_ID).rangeBetween(Window.unboundedPreceding, -1)
     flagged = rows.withColumn("_neg", neg_micros).select(
         "id", VERSION_TS, LOAD_ID,
-        F.max(VERSION_TS).over(newer).alias("newer_version_ts"),
+        F.max(VERSION_TS).over(earlier).alias("newer_version_ts"),
         F.min(LOAD_ID).over(newer).alias("newer_load_id"))
     return (flagged.where(F.col("newer_load_id") < F.col(LOAD_ID))
             .select("id", VERSION_TS, LOAD_ID, "newer_version_ts", "newer_load_id",

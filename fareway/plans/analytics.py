@@ -322,11 +322,12 @@ def fare_shortfall_by_route(boardings: DataFrame, payments: DataFrame, trips: Da
                             routes: DataFrame) -> DataFrame:
     """Collected against expected fares per live route, for revenue-leakage audits.
 
-    A successful payment cited by valid boardings of a trip is expected to
-    cover the route's fare once per boarding that cites it on that trip.
-    Fares are quoted in the operator's currency (UGX), so only payments in
-    that currency are compared.  Boardings are reduced to (trip, payment)
-    grain before meeting trips and routes.
+    A successful payment is expected to cover the route's fare once for every
+    valid boarding that cites it.  It is compared once with all the fares that
+    it should cover; what it brought in and what it lacks is then divided among
+    their routes in proportion to the fares.  Fares are quoted in the operator's
+    currency (UGX), so only payments in that currency are compared.  Boardings
+    are reduced to (trip, payment) grain before meeting trips and routes.
     """
     currency = X.normalize_label("currency", X.DEFAULT_CURRENCY, upper=True)
     paid = (successful_payments(payments).where(currency == F.lit(X.DEFAULT_CURRENCY))
@@ -337,13 +338,21 @@ def fare_shortfall_by_route(boardings: DataFrame, payments: DataFrame, trips: Da
     routed = trips.where(F.col("route_id").isNotNull()).select(F.col("id").alias("trip_id"), "route_id")
     fares = (routes.where(F.col("deleted_at").isNull() & F.col("fare_amount").isNotNull())
              .select("route_id", "fare_amount"))
-    priced = covered.join(routed, "trip_id").join(fares, "route_id").withColumn(
-        "expected", F.col("fare_amount") * F.col("boardings"))
-    amount = F.coalesce(F.col("amount"), F.lit(0).cast("decimal(18,2)"))
-    gap = F.greatest(F.col("expected") - amount, F.lit(0).cast("decimal(18,2)"))
-    return (priced.groupBy("route_id")
+    priced = (covered.join(routed, "trip_id").join(fares, "route_id")
+              .groupBy("payment_txn_id", "route_id")
+              .agg(F.sum("boardings").alias("boardings"), F.sum(F.col("fare_amount") * F.col("boardings")).alias("expected"),
+                   F.coalesce(F.max("amount"), F.lit(0)).cast("decimal(18,2)").alias("amount")))
+    of_payment = Window.partitionBy("payment_txn_id")
+    total = F.sum("expected").over(of_payment)
+    share = (F.when(total > 0, F.col("expected").cast("double") / total.cast("double"))
+             .otherwise(F.lit(1.0) / F.count(F.lit(1)).over(of_payment)))
+    compared = priced.withColumns({
+        "collected": F.col("amount").cast("double") * share,
+        "underpaid": F.col("amount") < total,
+        "missing": F.greatest(total - F.col("amount"), F.lit(0)).cast("double") * share})
+    return (compared.groupBy("route_id")
             .agg(_count().alias("payments"), F.sum("boardings").alias("boardings"),
                  F.sum("expected").cast(REVENUE).alias("expected_revenue"),
-                 F.sum(amount).cast(REVENUE).alias("collected_revenue"),
-                 F.count_if(amount < F.col("expected")).alias("underpaid_payments"),
-                 F.sum(gap).cast(REVENUE).alias("shortfall")))
+                 F.sum("collected").cast(REVENUE).alias("collected_revenue"),
+                 F.count_if("underpaid").alias("underpaid_payments"),
+                 F.sum("missing").cast(REVENUE).alias("shortfall")))

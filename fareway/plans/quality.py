@@ -77,7 +77,8 @@ def raw_duplicate_rows(raw: Mapping[str, DataFrame], keys: Mapping[str, str]) ->
         per_content = df.groupBy(*content).agg(
             F.count(F.lit(1)).alias("_rows"), F.count_distinct(LOAD_ID, LOADED_AT).alias("_distinct"))
         totals = per_content.agg(
-            F.sum("_rows").alias("total_rows"), F.sum("_distinct").alias("_distinct_all"),
+            F.coalesce(F.sum("_rows"), F.lit(0)).alias("total_rows"),
+            F.coalesce(F.sum("_distinct"), F.lit(0)).alias("_distinct_all"),
             F.count(F.lit(1)).alias("_distinct_content"),
             F.count_distinct(keys[name]).alias("distinct_keys"))
         parts.append(totals.select(
