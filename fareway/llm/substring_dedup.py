@@ -122,7 +122,8 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     stretches = stored(_find_stretches(scanned, length))
     disputed = stretches.groupBy("anchor").agg((F.min("stretch") < F.max("stretch")).alias("disputed")).where("disputed")
     by_key = F.struct(F.col("doc").isNull().alias("last"), "doc", "content", "first", "windows")
-    wanted = (stretches.join(disputed, "anchor", "left_semi").groupBy("anchor", "stretch").agg(F.min(by_key).alias("source"))
+    # Copies become one row before the join, so an anchor with very many of them fills no task.
+    wanted = (stretches.groupBy("anchor", "stretch").agg(F.min(by_key).alias("source")).join(disputed, "anchor", "left_semi")
               .groupBy("source.doc", "source.content")
               .agg(F.collect_list(F.struct("anchor", "stretch", "source.first", "source.windows")).alias("stretches")))
     windows = stored(_single_windows(
