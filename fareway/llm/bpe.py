@@ -10,8 +10,7 @@ the longest piece and not by the text.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Sequence
-
+from collections.abc import Callable, Sequence
 
 Edge = tuple[tuple[str, float], ...]
 
@@ -23,12 +22,15 @@ class Lexicon:
     don't merge. ``end`` is the suffix that marks the last symbol of a word, if any.
     """
 
+    MOST_PAIRS = 1_000_000
+
     def __init__(self, pieces: Sequence[str], rank: Callable[[str, str], float | None], end: str = "") -> None:
         self.rank, self.end = rank, end
         self.pieces = frozenset(pieces)
         cores = [p.removesuffix(end) if end else p for p in pieces]
         self.openings = frozenset(core[:n] for core in cores for n in range(1, len(core) + 1))
         self._edges: dict[str, tuple[Edge, Edge] | None] = {}
+        self._pairs: dict[tuple[str | None, str], bool] = {}
 
     def symbols(self, text: str) -> list[str]:
         if self.end and text.endswith(self.end):
@@ -69,6 +71,15 @@ class Lexicon:
         They join if symbols at the seam merge before either is merged into its own piece. Of equal
         merges the leftmost is first.
         """
+        pair = last, piece
+        known = self._pairs.get(pair)
+        if known is None:
+            if len(self._pairs) >= self.MOST_PAIRS:
+                self._pairs.clear()
+            known = self._pairs[pair] = self._stays_whole(last, piece)
+        return known
+
+    def _stays_whole(self, last: str | None, piece: str) -> bool:
         if piece not in self.pieces and len(self.symbols(piece)) > 1 or self.edges(piece) is None:
             return False
         if last is None:
@@ -79,57 +90,3 @@ class Lexicon:
                 if joined is not None and joined < a_ends and joined <= b_ends:
                     return False
         return True
-
-
-class Transducer:
-    """A deterministic automaton that reads symbols and emits finished pieces.
-
-    A state holds the boundaries at which a piece may still start: for each, the text read
-    since, the piece that ends there and the pieces not emitted yet. What all of them agree on
-    is emitted with the transition. States and transitions are worked out when a text first
-    needs them and kept for later texts, up to ``most_states`` (then it starts over).
-    """
-
-    def __init__(self, lexicon: Lexicon, most_states: int = 300_000) -> None:
-        self.lexicon, self.most_states = lexicon, most_states
-        self._reset()
-
-    def _reset(self) -> None:
-        self._states: list[tuple] = [(("", None, ()),)]
-        self._ids: dict[tuple, int] = {self._states[0]: 0}
-        self._moves: list[dict[str, tuple[int, tuple[str, ...]]]] = [{}]
-
-    def _compile(self, state: int, symbol: str) -> tuple[int, tuple[str, ...]]:
-        lexicon, live, newest = self.lexicon, [], None
-        for tail, last, pending in self._states[state]:
-            tail += symbol
-            if newest is None and lexicon.follows(last, tail):
-                newest = ("", tail, (*pending, tail))
-            if tail in lexicon.openings:
-                live.append((tail, last, pending))
-        live.append(newest)
-        agreed = 0
-        for pieces in zip(*(pending for _, _, pending in live)):
-            if len(set(pieces)) > 1:
-                break
-            agreed += 1
-        after = tuple((tail, last, pending[agreed:]) for tail, last, pending in live)
-        to = self._ids.setdefault(after, len(self._states))
-        if to == len(self._states):
-            self._states.append(after)
-            self._moves.append({})
-        move = self._moves[state][symbol] = (to, newest[2][:agreed])
-        return move
-
-    def pieces(self, symbols: Iterable[str]) -> list[str]:
-        """The pieces of one text."""
-        if len(self._states) > self.most_states:
-            self._reset()
-        state, out, moves = 0, [], self._moves
-        for symbol in symbols:
-            move = moves[state].get(symbol) or self._compile(state, symbol)
-            state = move[0]
-            if move[1]:
-                out += move[1]
-        out += self._states[state][-1][2]
-        return out

@@ -10,6 +10,7 @@ those that merging by score gives.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -17,7 +18,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareway.llm.bpe import Lexicon, Transducer
+from fareway.llm.bpe import Lexicon
 
 SPACE = "▁"  # stands for a space in pieces
 
@@ -25,7 +26,7 @@ SPACE = "▁"  # stands for a space in pieces
 class PieceCodec(dict):
     """Encodes and decodes with one vocabulary; maps the stretches of text met so far to ids."""
 
-    MOST_STRETCHES = 200_000
+    MOST_STRETCHES = 400_000
     LONGEST_KEPT = 60
 
     def __init__(self, model_file: str) -> None:
@@ -41,15 +42,46 @@ class PieceCodec(dict):
         for byte, i in self.byte_id.items():
             self.bytes_of[i] = bytes([byte])
         score = {piece: -model.get_score(i) for piece, i in self.id_of.items()}
-        self.transducer = Transducer(Lexicon(list(score), lambda a, b: score.get(a + b)))
+        self.lexicon = Lexicon(list(score), lambda a, b: score.get(a + b))
+        self.window = 4 * max(map(len, score))
         # No piece goes on over a line end or from a word into the next space, in usual vocabularies:
         # all paths meet there, so a stretch always gets the same ids.
         met = not any("\n" in p or SPACE in p.lstrip(SPACE) for p in score)
         self.stretches = re.compile(rf"\n|{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+" if met else r"(?s).+")
 
+    def pieces(self, text: str) -> Iterator[str]:
+        """The pieces of a text, given out as soon as no later character can change them."""
+        known, openings, follows = self.lexicon.pieces, self.lexicon.openings, self.lexicon.follows
+        final, size = 0, len(text)
+        back: dict[int, str | None] = {0: None}  # the piece that ends at each boundary of the window
+        for start in range(size):
+            last, end, piece = back[start], start + 1, text[start]
+            while True:
+                if end not in back and (piece in known or end == start + 1) and follows(last, piece):
+                    back[end] = piece
+                end += 1
+                piece = text[start:end]
+                if end > size or piece not in openings:
+                    break
+            if start - final >= self.window or start + 1 == size:
+                # Follow the surviving paths back to the boundary that all of them share.
+                paths = {size} if start + 1 == size else {end for end in back if end > start}
+                while len(paths) > 1:
+                    furthest = max(paths)
+                    paths.remove(furthest)
+                    paths.add(furthest - len(back[furthest]))
+                shared = at = paths.pop()
+                settled = []
+                while at > final:
+                    settled.append(back[at])
+                    at -= len(back[at])
+                yield from reversed(settled)
+                if shared > final:
+                    final, back = shared, {end: piece for end, piece in back.items() if end >= shared}
+
     def __missing__(self, stretch: str) -> tuple[int, ...]:
         ids: list[int] = []
-        for piece in self.transducer.pieces(stretch):
+        for piece in self.pieces(stretch):
             if piece in self.id_of:
                 ids.append(self.id_of[piece])
             elif self.byte_id:

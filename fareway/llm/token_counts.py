@@ -1,6 +1,6 @@
 """Token counts of whole texts, by a tokenizer compiled to a counting automaton.
 
-``bpe.Transducer`` reads a word symbol by symbol and says with each transition how many tokens it
+``CountingTransducer`` reads a word symbol by symbol and says with each transition how many tokens it
 has finished. White space always ends a word, so a chunk of text acts on what stands before and
 after it in one of two ways: it holds white space, and then has an open word on either side and
 a fixed count between, or it is a part of one word. Such maps compose in any grouping, so long
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fareway.llm.bpe import Lexicon, Transducer
+from fareway.llm.bpe import Lexicon
 
 MAP_TYPE = "struct<head: string, count: bigint, tail: string>"
 
@@ -32,6 +32,59 @@ class ChunkMap(NamedTuple):
     tail: str | None
 
 
+class CountingTransducer:
+    """A deterministic automaton that reads the symbols of a word and counts its finished tokens.
+
+    A state holds the boundaries at which a token may still start: for each, the text read since, the token
+    that ends there and how many tokens it has more than the boundary with the fewest. The count common to all
+    stands at the transition. States are worked out when a text first needs them and kept for later texts, up
+    to ``most_states`` (then it starts over).
+    """
+
+    def __init__(self, lexicon: Lexicon, most_states: int = 300_000) -> None:
+        self.lexicon, self.most_states = lexicon, most_states
+        self._reset()
+
+    def _reset(self) -> None:
+        self._states: list[tuple[tuple[str, str | None, int], ...]] = [(("", None, 0),)]
+        self._ids = {self._states[0]: 0}
+        self._moves: list[dict[str, tuple[int, int]]] = [{}]
+        self._ends: list[dict[str, int]] = [{}]
+
+    def _newest(self, state: int, symbol: str) -> tuple[str, int]:
+        """The token that ends with ``symbol``, and the tokens up to there."""
+        return next((tail + symbol, count + 1) for tail, last, count in self._states[state]
+                    if self.lexicon.follows(last, tail + symbol))
+
+    def _compile(self, state: int, symbol: str) -> tuple[int, int]:
+        token, tokens = self._newest(state, symbol)
+        live = [(tail + symbol, last, count) for tail, last, count in self._states[state]
+                if tail + symbol in self.lexicon.openings]
+        live.append(("", token, tokens))
+        fewest = min(count for _, _, count in live)
+        after = tuple((tail, last, count - fewest) for tail, last, count in live)
+        to = self._ids.setdefault(after, len(self._states))
+        if to == len(self._states):
+            self._states.append(after)
+            self._moves.append({})
+            self._ends.append({})
+        move = self._moves[state][symbol] = (to, fewest)
+        return move
+
+    def count(self, word: str) -> int:
+        """Tokens of one word, which isn't empty."""
+        if len(self._states) > self.most_states:
+            self._reset()
+        state, total, moves = 0, 0, self._moves
+        for symbol in word[:-1]:
+            state, finished = moves[state].get(symbol) or self._compile(state, symbol)
+            total += finished
+        symbol, ends = word[-1], self._ends[state]
+        if symbol not in ends:
+            ends[symbol] = self._newest(state, symbol + self.lexicon.end)[1]
+        return total + ends[symbol]
+
+
 class TokenCounter(dict):
     """Counts the tokens of stretches of text between white space, and keeps the counts."""
 
@@ -49,10 +102,10 @@ class TokenCounter(dict):
             raise ValueError("only plain byte-pair tokenizers can be compiled")
         if any(t["normalized"] for t in spec["added_tokens"]):
             raise ValueError("added tokens that match normalized text aren't supported")
-        self.end = model.get("end_of_word_suffix") or ""
         rank = {tuple(pair) if isinstance(pair, list) else tuple(pair.split(" ")): i
                 for i, pair in enumerate(model["merges"])}
-        self.transducer = Transducer(Lexicon(list(model["vocab"]), lambda a, b: rank.get((a, b)), self.end))
+        self.transducer = CountingTransducer(Lexicon(list(model["vocab"]), lambda a, b: rank.get((a, b)),
+                                                     model.get("end_of_word_suffix") or ""))
         added = "|".join(re.escape(t["content"]) for t in spec["added_tokens"])
         self.added = re.compile(added or r"(?!)")
         if len(self.library.encode("a \n b", add_special_tokens=False).ids) != 2:
@@ -63,7 +116,7 @@ class TokenCounter(dict):
         for part in self.added.split(stretch) if count else [stretch]:
             normal = self.library.normalizer.normalize_str(part) if self.library.normalizer else part
             for word, _ in self.library.pre_tokenizer.pre_tokenize_str(normal) if normal else ():
-                count += len(self.transducer.pieces([*word[:-1], word[-1] + self.end]))
+                count += self.transducer.count(word)
         if len(stretch) <= self.LONGEST_KEPT:
             if len(self) >= self.MOST_STRETCHES:
                 self.clear()
