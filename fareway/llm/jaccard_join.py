@@ -58,7 +58,7 @@ def small_limit(percent: int, list_cost: int) -> int:
 
 
 def signatures(shingles: np.ndarray, percent: int, limit: int, common: np.ndarray) -> np.ndarray:
-    """Hashes of which two similar sets share one."""
+    """Hashes of which two similar sets share one; ``common`` is sorted."""
     size, found = len(shingles), []
     spare = size - least_overlap(size, percent)
     if size <= limit:
@@ -66,7 +66,8 @@ def signatures(shingles: np.ndarray, percent: int, limit: int, common: np.ndarra
         for k in range(spare + 1):
             found += [(sum(numbers) - sum(left_out) + size - k) % 2**64 for left_out in combinations(numbers, k)]
     if size >= least_overlap(limit + 1, percent):
-        late = np.isin(shingles, common)
+        places = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
+        late = common[places] == shingles if len(common) else np.zeros(size, bool)
         found += np.concatenate([shingles[~late], shingles[late]])[:spare + 1].tolist()
     return np.unique(np.array(found, np.uint64))
 
