@@ -394,7 +394,8 @@ def refresh_restart_after_stop(spark: SparkSession, source_dir: str, cutoff: str
     warehouse = Warehouse(spark, new_run_dir(spark, "refresh_restart")).create(REFRESH_TABLES)
     sources = _sources(spark, source_dir)
     refresh.load_tables(warehouse, sources, cutoff, REFRESH_TABLES[:2])
-    result = refresh.refresh(sources, warehouse, cutoff)
+    rerun = warehouse.next_load_id(*REFRESH_TABLES[:2])
+    result = refresh.refresh(sources, warehouse, cutoff, load_id=rerun)
     return result.checks["check_raw_counts"]
 
 

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareway.schemas import TABLES, TableSpec
+from fareway.schemas import LOAD_COLUMNS, TABLES, TableSpec
 
 
 def range_predicates(column: str, lower: str, upper: str, partitions: int) -> list[str]:
@@ -46,6 +46,8 @@ def read_jdbc(spark: SparkSession, url: str, table: str, spec: TableSpec | str,
               partitions: int = 1, options: dict[str, str] | None = None) -> DataFrame:
     """Read ``table`` from a database in the landed layout of ``spec``.
 
+    An ordinary source table has no load columns; the load that appends its rows adds them.
+
     With ``partitions > 1`` the read is split into that many range queries on
     ``partition_column`` between ``lower`` and ``upper``.
     """
@@ -62,6 +64,8 @@ def read_jdbc(spark: SparkSession, url: str, table: str, spec: TableSpec | str,
     present = {c.lower(): c for c in raw.columns}
     columns = []
     for field in spec.landed.fields:
+        if field.name in LOAD_COLUMNS.names and field.name not in present:
+            continue
         c = F.col(present[field.name.lower()])
         same = raw.schema[present[field.name.lower()]].dataType == field.dataType
         columns.append((c if same else c.cast(field.dataType)).alias(field.name))

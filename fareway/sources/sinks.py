@@ -37,11 +37,12 @@ def export_without_personal_data(current_boardings: DataFrame, path: str) -> Dat
     """Write current boardings without the passenger's name, partitioned by boarding day.
 
     Only the day partitions present in this output are replaced; other days
-    already in the folder stay.  Returns the exported rows.
+    already in the folder stay.  Large days are split over several tasks and
+    files.  Returns the exported rows.
     """
     export = (current_boardings.drop("passenger_name", "_load_id")
               .withColumn("boarding_date", F.to_date("onboarded_at")))
-    (export.repartition("boarding_date")
+    (export.hint("rebalance", "boarding_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("boarding_date").parquet(path))
     return export
