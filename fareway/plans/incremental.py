@@ -14,8 +14,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fareway.operators.joins import bounded_broadcast
-
 from fareway.operators.versioning import current_state, with_version
 from fareway.schemas import LOAD_ID, LOADED_AT, TableSpec
 from fareway.sources.extract import LoadReport, Warehouse, append_rows, extract
@@ -23,9 +21,6 @@ from fareway.sources.store import ProgressLog, SnapshotStore
 
 log = logging.getLogger(__name__)
 
-# Loads run every few hours, so even decades of history stay far below this.
-MAX_LOAD_RUNS = 1_000_000
-
 
 @dataclass(frozen=True)
 class LoadRun:
@@ -82,8 +77,7 @@ def replay_incremental(spark: SparkSession, landed: DataFrame, warehouse: Wareho
     """
     job = IncrementalRefresh(spark, warehouse, spec)
     done = job.progress.last()
-    cutoffs = bounded_broadcast(run_cutoffs(landed), MAX_LOAD_RUNS)
-    pending = landed.join(cutoffs, LOAD_ID)
+    pending = landed.join(run_cutoffs(landed), LOAD_ID)
     if done is not None:
         pending = pending.where(F.col(LOAD_ID) > done[0])
     changed = (F.col("_cutoff").isNull() | (F.col("updated_at") >= F.col("_cutoff"))

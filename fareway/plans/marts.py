@@ -15,14 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareway.functions import expressions as X
-from fareway.operators.joins import bounded_broadcast
 
 REVENUE = "decimal(28,2)"
 
-# Live routes rarely exceed a few thousand; above this bound the route
-# dimension is joined with a shuffle instead of being broadcast.
-ROUTE_BROADCAST_ROWS = 200_000
-
 
 def _count() -> Column:
     return F.count(F.lit(1))
@@ -239,7 +234,6 @@ def trip_operations_route_enriched(operations: DataFrame, routes: DataFrame) ->
     and get NULL route attributes; the franchise stays the trip's.
     """
     dim = routes.select("route_join_id", "route_code", "route_name", "start_stage_name", "end_stage_name")
-    dim = bounded_broadcast(dim, ROUTE_BROADCAST_ROWS)
     joined = operations.join(dim, operations["route_id"] == dim["route_join_id"], "left")
     return joined.select(
         "trip_id", "trip_date", "franchise_id", "route_id", "route_code", "route_name",

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from fareway.operators.joins import bounded_broadcast
 from fareway.schemas import BOARDINGS_SPEC, LOAD_ID
 from fareway.sources.store import ProgressLog
 
@@ -29,8 +28,6 @@ log = logging.getLogger(__name__)
 
 WINDOW = "15 minutes"
 LATENESS_HOURS = 6
-# Loads in one micro-batch; at most one row per load run reaches the broadcast.
-MAX_LOADS_PER_BATCH = 1_000_000
 
 KEYS_SCHEMA = T.StructType([
     T.StructField("onboard_stage_id", T.StringType(), True),
@@ -73,7 +70,7 @@ class StageWindowCounts:
         rows = batch.where(F.col("onboarded_at").isNotNull() & F.col("onboard_stage_id").isNotNull())
         last = self.progress.markers.last(below=batch_id)
         carried = last[1] if last else None
-        marks = bounded_broadcast(load_watermarks(rows, carried), MAX_LOADS_PER_BATCH)
+        marks = load_watermarks(rows, carried)
         judged = rows.join(marks, LOAD_ID)
         on_time = F.col("_watermark").isNull() | (F.col("onboarded_at") >= F.col("_watermark"))
         accepted = (judged.where(on_time)
