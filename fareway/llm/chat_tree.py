@@ -65,9 +65,10 @@ class Sequence:
                 ancestors[-2:] = [{"start": ancestors[-2]["start"], "end": ancestors[-1]["end"]}]
             start, position = len(self.tokens), self.positions[above["end"] - 1] + 1 if above else 0
             parts = [f"<|{escape(role)}|>", escape(text), END]
-            for part, ids in zip(parts, tokenizer.encode_batch(parts, add_special_tokens=False)):
-                self.tokens += ids.ids
-                self.loss += [role == trained_role and part is parts[1]] * len(ids.ids)
+            for part in parts:
+                ids = tokenizer.encode(part, add_special_tokens=False).ids
+                self.tokens += ids
+                self.loss += [role == trained_role and part is parts[1]] * len(ids)
             self.positions += range(position, position + len(self.tokens) - start)
             self.turns.append({"start": start, "end": len(self.tokens), "parent": parent, "ancestors": ancestors})
             self.path.append(((role, text), len(self.turns) - 1))
