@@ -71,8 +71,11 @@ def index_postings(docs: DataFrame, terms: frozenset[bytes], around: int) -> Dat
     return docs.mapInArrow(post, f"doc {kind}, content long, term string, place long, near array<string>")
 
 
-def match_windows(postings: DataFrame, windows: list[tuple], counts: Counter, slop: int) -> DataFrame:
-    """Where windows occur: doc, content, item, start, words and ``exact`` (false: in another order nearby)."""
+def match_windows(postings: DataFrame, windows: list[tuple], counts: Counter, slop: int, around: int) -> DataFrame:
+    """Where windows occur: doc, content, item, start, length and ``exact`` (false: in another order nearby).
+
+    ``around`` is the one that the postings were made with.
+    """
     rows = []
     for item, words in windows:
         rarest = sorted(range(len(words)), key=lambda i: (counts[words[i]], i))
@@ -80,7 +83,6 @@ def match_windows(postings: DataFrame, windows: list[tuple], counts: Counter, sl
         rows.append((item, [w.decode() for w in words], words[one].decode(), one, words[two].decode(), two))
     spark = postings.sparkSession
     wanted = spark.createDataFrame(rows, "item string, words array<string>, term string, one int, other string, two int")
-    around = max((len(words) for _, words in windows), default=1) - 1 + slop
     first = (postings.join(wanted, "term").withColumn("start", F.col("place") - F.col("one"))
              .withColumn("skipped", F.greatest(F.col("place") - around, F.lit(0))))
     second = postings.where("term is not null").select("doc", "content", F.col("term").alias("other"),
@@ -111,6 +113,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
     docs = docs.select(F.col(key).alias("doc"), F.xxhash64(text).alias("content"), F.col(text).cast("binary").alias("text"))
     items = benchmark.select(F.col(item).cast("string").alias("item"), F.col(item_text).alias("text"))
     blocks = -(-items.count() // items_at_once)
+    around = window - 1 + slop
     found = None
     sizes = None
     for block in range(max(blocks, 1)):
@@ -121,11 +124,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
         for _, words in windows:
             ranked = sorted(set(words), key=lambda w: (counts[w], words.index(w)))
             rare.update(ranked[:2])
-        postings = index_postings(docs, frozenset(rare), window - 1 + slop).checkpoint()
+        postings = index_postings(docs, frozenset(rare), around).checkpoint()
         sizes = sizes or postings.where("term is null").select(
             "doc", "content", F.lit(None).cast("string").alias("item"), F.col("place").alias("start"),
             F.lit(None).cast("int").alias("length"), F.lit(None).cast("boolean").alias("exact"))
-        matched = match_windows(postings, windows, counts, slop)
+        matched = match_windows(postings, windows, counts, slop, around)
         found = matched if found is None else found.unionByName(matched)
     places = F.when(F.col("exact"), F.sequence("start", F.col("start") + F.col("length") - 1))
     return (found.unionByName(sizes).groupBy("doc", "content")

@@ -135,6 +135,14 @@ def test_benchmark_words_are_hit_as_by_scanning(spark, docs, texts):
         assert (row.n_words, row.n_hit, row["items"]) == (len(split), len(hit), sorted(found))
 
 
+def test_short_benchmark_items_are_found_deep_in_a_text(spark):
+    text = " ".join(f"w{i}" for i in range(100))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "w40 w41 w42 w43 w44"), (2, "w97 w98 w99"), (3, "w3 w5")], "item_id long, text string")
+    row = find_contamination(docs, benchmark).first()
+    assert (row.n_hit, row["items"], row.contaminated) == (8, ["1", "2"], True)
+
+
 def test_held_out_languages_are_told_apart(spark):
     def text(letters):
         return " ".join("".join(RANDOM.choices(letters, k=5)) for _ in range(60))
