@@ -112,7 +112,7 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", n: in
     group. Texts of fewer than ``n`` words are one run; null texts and texts without words are alone.
     Rows with a null key join groups but don't name them. Other columns play no part.
     """
-    texts = docs.select(F.col(key).alias("doc"), F.col(text).cast("binary").alias("text"))
+    texts = docs.select(F.col(key).alias("doc"), F.xxhash64(text).alias("content"), F.col(text).cast("binary").alias("text"))
     limit, common = small_limit(percent, list_cost), _common_shingles(texts, n, sample_rows)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,22 +125,24 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", n: in
                 nodes.append(whole if len(shingles) else None)
                 signs.append(signatures(shingles, percent, limit, common).view(np.int64) if len(shingles) else [])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc"), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(signs, pa.list_(pa.int64()))],
-                ["doc", "node", "n_shingles", "signs"])
+                [batch.column("doc"), batch.column("content"), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(signs, pa.list_(pa.int64()))],
+                ["doc", "content", "node", "n_shingles", "signs"])
 
     kind = texts.schema["doc"].dataType.simpleString()
-    sets = stored(texts.mapInArrow(scan, f"doc {kind}, node long, n_shingles long, signs array<long>"))
+    sets = stored(texts.mapInArrow(scan, f"doc {kind}, content long, node long, n_shingles long, signs array<long>"))
     postings = sets.select("node", F.col("n_shingles").alias("size"), F.explode("signs").alias("sign"))
     lists = postings.groupBy("sign").agg(F.min("node").alias("head"), F.max("node").alias("last")).where("head < last")
     shared = stored(postings.join(lists.select("sign", "head"), "sign").distinct())
 
-    sizes = sets.groupBy("node").agg(F.min("doc").alias("doc"), F.min("n_shingles").alias("size")).where("node is not null")
+    by_key = F.struct(F.col("doc").isNull().alias("last"), "doc", "content")
+    sizes = sets.groupBy("node").agg(F.min(by_key).alias("row"), F.min("n_shingles").alias("size")).where("node is not null")
     head = sizes.select(F.col("node").alias("a"), F.col("size").alias("a_size"))
     close = F.least("a_size", "b_size") * 100 >= F.greatest("a_size", "b_size") * percent
     stars = stored(shared.where("node <> head").select(F.col("head").alias("a"), F.col("node").alias("b"), F.col("size").alias("b_size"))
                    .distinct().join(head, "a").where(close).select("a", "b"))
-    chosen = shared.select("node").distinct().join(sizes, "node").select("node", "doc")
-    contents = stored(texts.join(chosen, "doc").dropDuplicates(["node"]).select("node", "text"))
+    chosen = shared.select("node").distinct().join(sizes, "node").select("node", "row.doc", "row.content")
+    contents = stored(texts.join(chosen, texts["doc"].eqNullSafe(chosen["doc"]) & (texts["content"] == chosen["content"]))
+                      .dropDuplicates(["node"]).select("node", "text"))
     links = _verified(stars, contents, n, percent)
 
     near = connected_components(links)

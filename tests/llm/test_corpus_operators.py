@@ -73,6 +73,15 @@ def test_similar_texts_are_grouped_as_pair_by_pair(docs, texts):
     assert group[8] == group[9] == 7
 
 
+def test_near_copies_are_linked_whatever_their_keys(spark):
+    one, two, three = ([f"{name}{i}" for i in range(90)] for name in "abc")
+    rows = [(None, one), (5, [*one, "end"]), (None, two), (None, [*two, "end"]), (6, [*two, "last"]),
+            (7, three), (7, words(90)), (7, words(80)), (8, [*three, "end"])]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in rows], "doc_id long, text string")
+    found = Counter((r.doc_id, r.component_id) for r in link_similar(docs).collect())
+    assert found == {(None, 5): 1, (5, 5): 1, (None, 6): 2, (6, 6): 1, (7, 7): 3, (8, 7): 1}
+
+
 def test_license_phrases_stand_where_they_are_found(docs):
     found = {r.doc_id: r for r in find_licenses(docs).collect()}
     named = found[10]
