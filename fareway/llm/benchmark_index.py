@@ -105,7 +105,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
     Returns one row per key and text: ``n_words``; ``n_hit``, the words inside exact occurrences of any
     ``window`` consecutive words of an item (or of a shorter whole item); ``items``, the sorted ids of those
     items as text; ``near_items``, those of which a window's words stand close together in another order;
-    and ``contaminated``: hit words make up ``least_share`` of the text.
+    ``contaminated``: hit words make up ``least_share`` of the text; and ``text_hash`` (xxhash64), which tells rows
+    with equal keys apart.
 
     The benchmark is looked up in blocks of ``items_at_once``. Null and empty texts have no words and match
     nothing; null item ids aren't listed, but their text counts. Rows that repeat key and text give one row.
@@ -137,4 +138,4 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
                  F.array_sort(F.collect_set(F.when(F.col("exact"), F.col("item")))).alias("items"),
                  F.array_sort(F.collect_set(F.when(~F.col("exact"), F.col("item")))).alias("near_items"))
             .withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") >= least_share * F.col("n_words")))
-            .drop("content").withColumnRenamed("doc", key))
+            .withColumnsRenamed({"doc": key, "content": "text_hash"}))

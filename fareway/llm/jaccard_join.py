@@ -108,9 +108,11 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", n: in
                  list_cost: int = 8, sample_rows: int = 20_000) -> DataFrame:
     """Group texts that share at least ``percent`` of their distinct ``n``-word runs, directly or through others.
 
-    Returns one row per row of ``docs``: the key, ``n_shingles`` and ``component_id``, the smallest key of the
-    group. Texts of fewer than ``n`` words are one run; null texts and texts without words are alone.
-    Rows with a null key join groups but don't name them. Other columns play no part.
+    Returns one row per row of ``docs``: the key, ``n_shingles``, ``component_id``, the smallest key of the
+    group, ``text_hash`` (xxhash64), which tells rows with equal keys apart, and ``is_copy``, false for one text of
+    each group: the one with the smallest key, then the smallest hash. Texts of fewer than ``n`` words are one run;
+    null texts and texts without words are alone. Rows with a null key join groups but don't name them, and count
+    as the last. Other columns play no part.
     """
     texts = docs.select(F.col(key).alias("doc"), F.xxhash64(text).alias("content"), F.col(text).cast("binary").alias("text"))
     limit, common = small_limit(percent, list_cost), _common_shingles(texts, n, sample_rows)
@@ -158,8 +160,9 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", n: in
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     groups = connected_components(links.union(_verified(stored(rest), contents, n, percent)))
 
-    grouped = sets.select("doc", "node", "n_shingles").join(groups, "node", "left").withColumn(
+    grouped = sets.select("doc", "content", "node", "n_shingles").join(groups, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
-    names = grouped.where("component is not null").groupBy("component").agg(F.min("doc").alias("name"))
+    names = grouped.where("component is not null").groupBy("component").agg(F.min(by_key).alias("name"))
     return (grouped.join(names, "component", "left")
-            .select(F.col("doc").alias(key), "n_shingles", F.coalesce("name", "doc").alias("component_id")))
+            .select(F.col("doc").alias(key), "n_shingles", F.coalesce("name.doc", "doc").alias("component_id"),
+                    F.col("content").alias("text_hash"), F.coalesce(F.col("name") != by_key, F.lit(False)).alias("is_copy")))

@@ -81,7 +81,7 @@ def passage_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word runs."""
-    return link_similar(documents(spark, folder))
+    return link_similar(documents(spark, folder)).select("doc_id", "n_shingles", "component_id")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

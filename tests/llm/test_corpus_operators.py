@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from fareway.llm import chat_tree
 from fareway.llm.benchmark_index import find_contamination
 from fareway.llm.jaccard_join import link_similar
@@ -152,6 +153,18 @@ def test_short_benchmark_items_are_found_deep_in_a_text(spark):
     assert (row.n_hit, row["items"], row.contaminated) == (8, ["1", "2"], True)
 
 
+def test_texts_are_dropped_one_by_one_where_ids_are_null_or_repeated(spark, tmp_path):
+    one, two, three, other = (" ".join(f"{name}{i}" for i in range(90)) for name in "abcd")
+    rows = [(5, one), (None, one + " end"), (None, two), (None, two + " end"), (7, three), (7, other), (6, three + " end"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r.doc_id, r.text) for r in corpus_pipeline.keep_one_of_each(spark, docs, "").collect()]
+    assert len(kept) == 5 and {(5, one), (6, three + " end"), (7, other), (None, None)} < set(kept)
+
+    spark.createDataFrame([(1, two), (2, three)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = corpus_pipeline.drop_benchmark_texts(spark, docs, str(tmp_path)).collect()
+    assert {(r.doc_id, r.text) for r in clean} == {(5, one), (None, one + " end"), (7, other), (None, None)}
+
+
 def test_held_out_languages_are_told_apart(spark):
     def text(letters):
         return " ".join("".join(RANDOM.choices(letters, k=5)) for _ in range(60))
