@@ -79,7 +79,7 @@ def _repeated_words(words: Column) -> Column:
         _with(places(hashes), lambda found: _with(starts(found), covered))))
 
 
-def measure_quality(docs: DataFrame, references: Mapping[str, Reference] = REFERENCES, text: str = "text",
+def measure_quality(docs: DataFrame, references: Mapping[str, Reference] = REFERENCES, text: str = "text", lang: str = "lang",
                     min_words: int = 50, max_repeated: float = 0.5, max_class_distance: float = 0.15,
                     max_word_distance: float = 0.25, short_text_allowance: float = 8.0) -> DataFrame:
     """Add quality measures and the verdict ``kept`` to every row; rows never meet, so none can be lost.
@@ -90,9 +90,14 @@ def measure_quality(docs: DataFrame, references: Mapping[str, Reference] = REFER
     for fewer than ``min_words`` words or more than ``max_repeated`` repeated ones. A null or empty text
     has no words and fails. Otherwise a text is kept unless a distance is above its limit; the limits are
     wider by ``short_text_allowance`` divided by the number of words, as small samples stray. Columns of these names are replaced; all others stay.
+
+    ``word_distance`` has no limit for texts in a language without a reference, by the code in the column ``lang``
+    ("pt", "pt-BR"). Texts with no code or "und", or all if there is no such column, must be near one of the references.
     """
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                 "class_distance", "word_distance", "kept"]
+    code = F.split(F.lower(F.trim(F.col(lang))), "[-_]")[0] if lang in docs.columns else F.lit(None)
+    unknown_words = F.coalesce(~code.isin("", "und", *references), F.lit(False))
     common = sorted({word for reference in references.values() for word in reference.words})
 
     def nearest(distances: list[Column]) -> Column:
@@ -138,7 +143,7 @@ def measure_quality(docs: DataFrame, references: Mapping[str, Reference] = REFER
     def verdict(x: Column) -> Column:
         allowance = short_text_allowance / F.greatest(x["n_words"], F.lit(1))
         kept = (~x["base_failed"] & (x["class_distance"] <= max_class_distance + allowance)
-                & (x["word_distance"] <= max_word_distance + allowance))
+                & (unknown_words | (x["word_distance"] <= max_word_distance + allowance)))
         return F.struct(*[x[c].alias(c) for c in measures[:-1]], kept.alias("kept"))
 
     content = F.coalesce(F.col(text), F.lit(""))

@@ -124,6 +124,16 @@ def test_quality_measures_and_verdict(spark, texts):
     assert rows[len(texts) + 2].n_dup_lines == 1
 
 
+def test_prose_in_a_language_without_a_reference_is_kept(spark):
+    # Made-up prose of Russian words.
+    prose = " ".join(RANDOM.choices("и в не на что дорога город автобус утром вечером люди ехали долго домой река".split(), k=400))
+    distinct = " ".join(f"{w}{chr(1072 + i % 32)}{chr(1072 + i // 32 % 32)}" for i, w in enumerate(prose.split()))
+    noisy = " ".join(w + "%%%" for w in distinct.split())
+    rows = [("ru", distinct), ("ru-RU", distinct), ("ru", noisy), ("en", distinct), ("en-GB", distinct), ("und", distinct), (None, distinct)]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    assert [r.kept for r in measure_quality(docs).collect()] == [True, True, False, False, False, False, False]
+
+
 def test_benchmark_words_are_hit_as_by_scanning(spark, docs, texts):
     item = texts[5].split()
     items = [(1, " ".join(item[3:20])), (2, "A-B c"), (3, None), (4, ""), (5, " ".join(item[33:60]))]
