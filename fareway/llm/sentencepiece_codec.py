@@ -3,13 +3,15 @@
 Encoding is a Viterbi pass over the text: at each character it keeps the best way to end a
 piece there, within a window no longer than the longest piece. As soon as all surviving
 backpointer paths run through one boundary, the ids before it are final and leave the window.
-For a byte-pair vocabulary exactly one path reaches each boundary (see ``bpe``), so the ids are
-those that merging by score gives.
+For a unigram vocabulary the best way is the one with the highest sum of scores. For a byte-pair
+vocabulary exactly one path reaches each boundary (see ``bpe``), so the ids are those that merging
+by score gives.
 """
 
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -17,6 +19,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from fareway.llm.bpe import Lexicon
 
@@ -24,17 +27,24 @@ SPACE = "▁"  # stands for a space in pieces
 
 
 class PieceCodec(dict):
-    """Encodes and decodes with one vocabulary; maps the stretches of text met so far to ids."""
+    """Encodes and decodes with one unigram or byte-pair vocabulary; maps the stretches of text met so far to ids."""
 
     MOST_STRETCHES = 400_000
     LONGEST_KEPT = 60
+    UNKNOWN_PENALTY = 10.0  # how far an unknown character scores below the worst piece
 
     def __init__(self, model_file: str) -> None:
         super().__init__()
         model = self.model = sentencepiece.SentencePieceProcessor(model_file=model_file)
+        proto = ModelProto.FromString(model.serialized_model_proto())
+        kind = proto.trainer_spec.model_type
+        if kind not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE):
+            raise ValueError(f"{model_file} is neither a unigram nor a byte-pair model")
+        self.unigram = kind == TrainerSpec.UNIGRAM
         size = range(model.vocab_size())
         self.id_of = {model.id_to_piece(i): i for i in size
-                      if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))}
+                      if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i)
+                              or self.unigram and model.is_unused(i))}
         byte_ids = [i for i in size if model.is_byte(i)]
         self.byte_id = {int(model.id_to_piece(i)[3:-1], 16): i for i in byte_ids}
         self.bytes_of = [b"" if model.is_control(i) else model.id_to_piece(i).replace(SPACE, " ").encode()
@@ -44,19 +54,44 @@ class PieceCodec(dict):
         score = {piece: -model.get_score(i) for piece, i in self.id_of.items()}
         self.lexicon = Lexicon(list(score), lambda a, b: score.get(a + b))
         self.window = 4 * max(map(len, score))
+        self.weight = {piece: -s for piece, s in score.items()}
+        normal = [p.score for p in proto.pieces if p.type == p.NORMAL]
+        self.unknown_weight = min(normal) - self.UNKNOWN_PENALTY
+        for p in proto.pieces:
+            if p.type == p.USER_DEFINED:  # scores so well that it is always chosen
+                self.weight[p.piece] = len(p.piece.encode()) * max(0.0, *normal) - 0.1
         # No piece goes on over a line end or from a word into the next space, in usual vocabularies:
-        # all paths meet there, so a stretch always gets the same ids.
-        met = not any("\n" in p or SPACE in p.lstrip(SPACE) for p in score)
+        # all paths meet there, so a stretch always gets the same ids. Sums of scores are rounded, which can
+        # decide between near equals, so a unigram text is one stretch.
+        met = not self.unigram and not any("\n" in p or SPACE in p.lstrip(SPACE) for p in score)
         self.stretches = re.compile(rf"\n|{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+" if met else r"(?s).+")
 
+    def _extend_best(self, text: str, start: int, back: dict[int, str | None], sums: dict[int, float]) -> None:
+        """Take every piece that begins at ``start`` where it makes the best path to its end so far."""
+        before, single = sums.pop(start), text[start]
+        end, piece = start + 1, single
+        while True:
+            weight = self.weight.get(piece, self.unknown_weight if piece == single else None)
+            if weight is not None:
+                total = array("f", [before + weight])[0]  # single precision, as in the library, which decides ties
+                if end not in back or total > sums[end]:
+                    back[end], sums[end] = piece, total
+            end += 1
+            piece = text[start:end]
+            if end > len(text) or piece not in self.lexicon.openings:
+                break
+
     def pieces(self, text: str) -> Iterator[str]:
         """The pieces of a text, given out as soon as no later character can change them."""
         known, openings, follows = self.lexicon.pieces, self.lexicon.openings, self.lexicon.follows
         final, size = 0, len(text)
         back: dict[int, str | None] = {0: None}  # the piece that ends at each boundary of the window
+        sums = {0: 0.0}  # the score of the best path to each boundary that is still ahead
         for start in range(size):
             last, end, piece = back[start], start + 1, text[start]
-            while True:
+            if self.unigram:
+                self._extend_best(text, start, back, sums)
+            while not self.unigram:
                 if end not in back and (piece in known or end == start + 1) and follows(last, piece):
                     back[end] = piece
                 end += 1
@@ -98,6 +133,9 @@ class PieceCodec(dict):
         ids: list[int] = []
         for stretch in self.stretches.findall(self.model.normalize(text)):
             ids += self[stretch]
+        if self.unigram and not self.byte_id:  # a run of unknown characters is one id
+            unknown = self.model.unk_id()
+            ids = [i for i, before in zip(ids, [None, *ids]) if i != unknown or before != unknown]
         return ids
 
     def decode(self, ids: list[int]) -> str:

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import pytest
+import sentencepiece
 
 import corpus_pipeline
 from fareway.llm import chat_tree
@@ -200,6 +201,21 @@ def test_pieces_and_token_counts_equal_the_libraries(docs, texts):
     assert {r.n_pieces for r in encode_documents(docs, tokenizer_file("piece_bpe_32k.model")).where("doc_id < 2").collect()} == {0}
 
 
+@pytest.mark.parametrize("byte_fallback", [False, True])
+def test_unigram_pieces_equal_the_librarys(texts, tmp_path, byte_fallback):
+    def train(kind: str, size: int) -> str:
+        sentencepiece.SentencePieceTrainer.train(
+            sentence_iterator=(" ".join(words(12)) for _ in range(500)), model_prefix=f"{tmp_path}/{kind}", model_type=kind,
+            vocab_size=size, hard_vocab_limit=False, byte_fallback=byte_fallback, user_defined_symbols=["eai", "é l"], minloglevel=2)
+        return f"{tmp_path}/{kind}.model"
+
+    codec = PieceCodec(train("unigram", 500))
+    for text in [*filter(None, texts), *("".join(RANDOM.choices("aeilnorst é你", k=300)) for _ in range(100))]:
+        assert codec.encode(text) == codec.model.encode(text)
+    with pytest.raises(ValueError):
+        PieceCodec(train("char", 300))
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs tokenizer files")
 def test_conversations_survive_formatting(spark):
     # Made-up turns that imitate the template's own marks.
