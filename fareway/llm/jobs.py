@@ -20,6 +20,7 @@ from fareway.llm.quality_rules import measure_quality
 from fareway.llm.sentencepiece_codec import decode_pieces, encode_documents
 from fareway.llm.sharding import shard_documents
 from fareway.llm.substring_dedup import remove_repeated_passages
+from fareway.llm.suffix_dedup import remove_repeated_bytes
 from fareway.llm.token_counts import count_tokens
 
 SHARDS = 40
@@ -100,3 +101,9 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document, and whether they exceed the context length."""
     counts = count_tokens(documents(spark, folder), tokenizer_file("word_bpe_49k.json"))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without runs of 100 bytes that start earlier in the corpus."""
+    cut = remove_repeated_bytes(documents(spark, folder))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
