@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fareway.llm.benchmark_index import find_contamination
 from fareway.llm.chat_tree import format_conversations, read_conversations
+from fareway.llm.collocations import find_collocations
 from fareway.llm.jaccard_join import link_similar
 from fareway.llm.language_id import identify_languages, train_filter
 from fareway.llm.licenses import find_licenses
@@ -103,6 +104,11 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest phrases of two or three words of every language."""
+    return find_collocations(documents(spark, folder))
+
+
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without runs of 100 bytes that start earlier in the corpus."""
     cut = remove_repeated_bytes(documents(spark, folder))
