@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareway.llm.storage import stored
@@ -243,13 +243,13 @@ def remove_repeated_bytes(docs: DataFrame, key: str = "doc_id", text: str = "tex
               .agg(F.collect_list(F.struct("key", "place", F.coalesce("crowded", F.lit(False)).alias("crowded"))).alias("stretches")))
     parts = stored(_open_runs(texts, wanted, length))
 
-    by_place = F.struct(F.col("doc").isNull().alias("last"), "doc", "place")
-    single = parts.where("part is null").select("key", "doc", "place")
-    sources = stored(single.groupBy("key").agg(F.min(by_place).alias("source"), F.count("*").alias("n")).where("n > 1"))
-    again = single.join(sources, "key").where(by_place > F.col("source"))
+    single = stored(_settle_stretches(parts.where("part is null").select("key", F.col("key").alias("stretch"), "doc", "place")))
+    across = Window.partitionBy("key").orderBy(F.col("doc").asc_nulls_last(), "place")  # two keys of each bucket at most
+    again = single.where("repeated").select("doc", "place").union(
+        single.where("not repeated").withColumn("rank", F.rank().over(across)).where("rank > 1").select("doc", "place"))
 
     first = F.shiftright("place", 12).bitwiseAND(F.lit(FIRST))
-    whole = settled.where("repeated").select("doc", "place").union(again.select("doc", "place")).select(
+    whole = settled.where("repeated").select("doc", "place").union(again).select(
         "doc", F.shiftright("place", 44).alias("content"), first.alias("start"),
         (first + F.col("place").bitwiseAND(F.lit(RUNS)) - 1 + length).alias("end"))
     spans = (whole.union(_repeated_runs(parts.where("part is not null"), length))
