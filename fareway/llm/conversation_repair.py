@@ -213,7 +213,7 @@ def repair_conversations(messages: DataFrame, conversation: str = "conv_id", tur
     walks = (blocks.select("conversation", "place", "codes").join(ends, "place")
              .select("conversation", F.struct("place", _walk(F.col("codes"), F.col("after")).alias("walks"),
                                               F.conv(F.hex(F.substring("codes", -1, 1)), 16, 10).cast("int").alias("last")).alias("walk")))
-    chosen = (walks.groupBy("conversation").agg(F.array_sort(F.collect_list("walk"), lambda a, b: (a["place"] - b["place"]).cast("int")).alias("walks"))
+    chosen = (walks.groupBy("conversation").agg(F.sort_array(F.collect_list("walk")).alias("walks"))
               .select(F.inline(_chosen(F.col("walks")))))
     return (blocks.join(chosen, "place")
             .select("conversation", F.col("place").alias("part"), "edits", _applied("codes", "roles", "texts", "edits", "state", "before").alias("done"))
