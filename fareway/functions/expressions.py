@@ -68,9 +68,10 @@ def boarding_version() -> Column:
     return F.coalesce(F.col("updated_at"), F.col("created_at"))
 
 
-def business_date(version: Column | str = VERSION_TS) -> Column:
-    """Reporting day: creation time first, never the departure time."""
-    return F.to_date(F.coalesce(F.col("created_at"), F.col("updated_at"), col(version)))
+def business_date(version: Column | str = VERSION_TS, zone: str = "UTC") -> Column:
+    """Reporting day in a time zone: creation time first, never the departure time."""
+    time = F.coalesce(F.col("created_at"), F.col("updated_at"), col(version))
+    return F.to_date(time if zone == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(zone), time))
 
 
 def zero_uuid_to_null(c: Column | str) -> Column:

@@ -15,24 +15,17 @@ from pyspark.sql import types as T
 from fareway.operators import history
 from fareway.functions import expressions as X
 from fareway.operators.versioning import as_of, current_state
-from fareway.plans import analytics, approx, checks, incremental, marts, models, network, quality, refresh
+from fareway.plans import analytics, approx, checks, incremental, maintenance, marts, models, network, quality, reconciliation, refresh, stages
 from fareway.schemas import BOARDING_RECORDS, REFRESH_TABLES, TABLES
 from fareway.sources import sinks
+from fareway.sources.compaction import CompactedTables
 from fareway.sources.extract import DEFAULT_CUTOFF, Warehouse
-from fareway.sources.store import SnapshotStore
-from fareway.sources.tables import Landed, new_run_dir, read_landed
+from fareway.sources.tables import Landed, new_run_dir, read_landed, stream_landed, table_path
 from fareway.streaming import payments as payments_stream
 from fareway.streaming import stage_windows
 
 log = logging.getLogger(__name__)
 
-CURRENT_PAYMENTS_SCHEMA = TABLES["payment_transactions"].extracted
-
-# A history replay merges this many consecutive loads per commit (about four
-# days of loads); live runs merge one load per commit.  The stored table is the
-# same either way, since newer-wins merging is order-insensitive.
-UPSERT_LOADS_PER_COMMIT = 32
-
 EXPORT_SCHEMA = T.StructType(
     [f for f in BOARDING_RECORDS.fields if f.name != "passenger_name"]
     + [T.StructField("boarding_date", T.DateType(), True)])
@@ -100,11 +93,6 @@ def extract_buses(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Marts over the landed tables.
 
-def _marts(spark: SparkSession, source_dir: str) -> marts.Marts:
-    t = Landed(spark, source_dir)
-    return marts.Marts(t.boardings, t.payments, t.trips, t.routes)
-
-
 def trip_passenger_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.trip_passenger_summary(Landed(spark, source_dir).boardings)
 
@@ -275,6 +263,37 @@ def stratified_payment_audit_sample(spark: SparkSession, source_dir: str, sample
     return analytics.stratified_payment_audit_sample(Landed(spark, source_dir).payments, sample_size, seed)
 
 
+def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Collected payments against settled transactions, with the money on either side that has no match."""
+    t = Landed(spark, source_dir)
+    return reconciliation.payment_reconciliation(t.payments, t.current("financial_transactions"))
+
+
+# Service along the routes.
+
+def route_section_loads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Passengers aboard on every section of every live route."""
+    t = Landed(spark, source_dir)
+    placed = stages.placed_boardings(t.boardings, t.trips, t.routes)
+    log.info("route sections: %d valid boardings could not be placed", placed.where("left is null").count())
+    return stages.route_section_loads(placed, t.routes)
+
+
+def stop_dwell_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stages.stop_dwell_times(Landed(spark, source_dir).current("stage_events"))
+
+
+def stage_headways(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Landed(spark, source_dir)
+    return stages.stage_headways(t.current("stage_events"), t.trips)
+
+
+def arrival_time_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Minutes that buses still need to their last stage, forecast at every stage of the last week."""
+    t = Landed(spark, source_dir)
+    return stages.arrival_time_forecast(t.current("stage_events"), t.trips)
+
+
 # Referential and consistency checks.
 
 def trips_without_boardings(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -400,8 +419,10 @@ def refresh_restart_after_stop(spark: SparkSession, source_dir: str, cutoff: str
 
 
 def publish_marts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Publish the thirteen marts over the landed tables; returns each view's row count."""
-    views = refresh.publish_marts(_marts(spark, source_dir).build())
+    """Publish the thirteen marts over a warehouse, then load the tables; returns the rows that each view shows by then."""
+    warehouse = Warehouse(spark, new_run_dir(spark, "publish_marts")).create(REFRESH_TABLES)
+    views = refresh.publish_marts(refresh.warehouse_marts(warehouse))
+    refresh.load_tables(warehouse, _sources(spark, source_dir), None, REFRESH_TABLES)
     return refresh.mart_row_counts(views, spark)
 
 
@@ -417,13 +438,27 @@ def incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 def upsert_current_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge payments into a stored current-state table one load per commit."""
     spec = TABLES["payment_transactions"]
-    store = SnapshotStore(spark, new_run_dir(spark, "current_payments"), CURRENT_PAYMENTS_SCHEMA)
-    stored = incremental.upsert_by_load(spark, read_landed(spark, source_dir, spec.name), store, spec,
-                                        loads_per_commit=UPSERT_LOADS_PER_COMMIT)
+    store = incremental.current_state_store(spark, new_run_dir(spark, "current_payments"), spec)
+    stored = incremental.upsert_by_load(read_landed(spark, source_dir, spec.name), store, spec)
     return stored.select("id", "status", "amount", "franchise_id", "created_at", "updated_at",
                          "version_ts", "_load_id")
 
 
+def maintain_route_performance(spark: SparkSession, source_dir: str, days_per_run: int = 7) -> DataFrame:
+    """Replay the landed tables in runs of some days, each rewriting only the days of the stored mart that it can change."""
+    tables = {name: read_landed(spark, source_dir, name) for name in REFRESH_TABLES}
+    mart = maintenance.RoutePerformanceMart(spark, tables, new_run_dir(spark, "route_performance"))
+    mart.catch_up(days_per_run)
+    return mart.read()
+
+
+def compact_raw_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store every landed table without re-sent copies and read it from there; returns the rows before and after."""
+    tables = CompactedTables(spark, source_dir, new_run_dir(spark, "compacted"))
+    counts = [(name, *tables.compact(name)) for name in TABLES]
+    return spark.createDataFrame(counts, "table_name string, rows_before bigint, rows_after bigint")
+
+
 # Streaming jobs over the landed tables, drained with an available-now trigger.
 
 def _drain(query) -> None:
@@ -436,9 +471,9 @@ def stream_current_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream landed payments into a stored current-state table; returns the table once drained."""
     run = new_run_dir(spark, "stream_current_payments")
     store = payments_stream.current_payments_store(spark, run)
-    stream = payments_stream.read_payment_stream(spark, source_dir, "payment_transactions.parquet")
+    stream = stream_landed(spark, table_path(source_dir, "payment_transactions"), "payment_transactions")
     _drain(payments_stream.start_current_payments(stream, store, f"{run}/checkpoint"))
-    return payments_stream.latest(store).select(
+    return store.read().select(
         "id", "status", "amount", "franchise_id", "created_at", "updated_at", "version_ts", "_load_id")
 
 
@@ -447,16 +482,16 @@ def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_daily_revenue")
     store = payments_stream.current_payments_store(spark, run)
     mart = payments_stream.revenue_mart_store(spark, run)
-    stream = payments_stream.read_payment_stream(spark, source_dir, "payment_transactions.parquet")
+    stream = stream_landed(spark, table_path(source_dir, "payment_transactions"), "payment_transactions")
     _drain(payments_stream.start_daily_revenue(stream, store, mart, f"{run}/checkpoint"))
-    return payments_stream.latest(mart)
+    return mart.read()
 
 
 def stream_stage_boardings_15min(spark: SparkSession, source_dir: str) -> DataFrame:
     """Boardings per stage in 15-minute windows from a stream, late rows dropped."""
     run = new_run_dir(spark, "stream_stage_boardings")
     counter = stage_windows.StageWindowCounts(spark, run)
-    stream = stage_windows.read_boarding_stream(spark, source_dir, "boarding_records.parquet")
+    stream = stream_landed(spark, table_path(source_dir, "boarding_records"), "boarding_records")
     _drain(counter.start(stream, f"{run}/checkpoint"))
     log.info("stage windows: %d late rows dropped", counter.late_rows)
     return counter.counts()

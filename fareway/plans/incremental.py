@@ -11,13 +11,13 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareway.operators.versioning import current_state, with_version
 from fareway.schemas import LOAD_ID, LOADED_AT, TableSpec
-from fareway.sources.extract import LoadReport, Warehouse, append_rows, extract
-from fareway.sources.store import ProgressLog, SnapshotStore
+from fareway.sources.extract import LoadReport, Warehouse
+from fareway.sources.store import DeltaStore, ProgressLog
 
 log = logging.getLogger(__name__)
 
@@ -41,82 +41,50 @@ class IncrementalRefresh:
     Run n keeps the rows of its batch changed at or after the persisted cutoff,
     the start time of the previous run's load; the first run keeps every row.
     Rows that land after their window has passed are missed, as they would be
-    in production.
+    in production.  A run that stopped before it saved its cutoff is repeated;
+    the rows that it appended twice change no current state.
     """
 
     def __init__(self, spark: SparkSession, warehouse: Warehouse, spec: TableSpec):
         self.warehouse = warehouse
         self.spec = spec
         self.progress = ProgressLog(spark, f"{warehouse.root}/state/{spec.name}_incremental")
+        self.last = self.progress.last()
 
-    def run(self, batch: DataFrame, run: LoadRun, cutoff: str | None) -> LoadReport:
-        """Append the rows of ``batch`` changed since ``cutoff``, then persist the next cutoff."""
-        report = self.warehouse.load(batch, self.spec.name, cutoff)
+    def run(self, batch: DataFrame, run: LoadRun) -> LoadReport:
+        """Append the rows of ``batch`` changed since the last run, then persist the next run's cutoff."""
+        report = self.warehouse.load(batch, self.spec.name, self.last[1] if self.last else None)
         self.progress.record(run.load_id, run.loaded_at)
+        self.last = (run.load_id, run.loaded_at)
         log.info("incremental %s load %d: %d rows", self.spec.name, run.load_id, report.rows_written)
         return report
 
 
-def run_cutoffs(landed: DataFrame) -> DataFrame:
-    """Each load with the cutoff its incremental run applies: the previous load's start time.
+def replay_incremental(spark: SparkSession, landed: DataFrame, warehouse: Warehouse, spec: TableSpec) -> list[LoadReport]:
+    """One run for every load after the persisted progress, in ascending order."""
+    job = IncrementalRefresh(spark, warehouse, spec)
+    pending = [run for run in load_runs(landed) if job.last is None or run.load_id > job.last[0]]
+    return [job.run(landed.where(F.col(LOAD_ID) == run.load_id), run) for run in pending]
 
-    One row per load run, so the table grows with time, not with data volume;
-    the window over it runs in one task.
-    """
-    runs = landed.groupBy(LOAD_ID).agg(F.max(LOADED_AT).alias("_run_at"))
-    return runs.withColumn("_cutoff", F.lag("_run_at").over(Window.orderBy(LOAD_ID)))
 
+def current_state_store(spark: SparkSession, root: str, spec: TableSpec, fold_after: int = 64) -> DeltaStore:
+    """A stored current-state table: a row gives way only to one with a greater version, or an equal one and a greater load."""
+    return DeltaStore(spark, root, spec.extracted, lambda rows: current_state(rows, spec), fold_after)
 
-def replay_incremental(spark: SparkSession, landed: DataFrame, warehouse: Warehouse,
-                       spec: TableSpec) -> LoadReport:
-    """Catch up on every load after the persisted progress in one append.
 
-    Each load's rows are filtered with that load's own cutoff, exactly as one
-    run per load would do, so the raw table ends as after repeated runs; the
-    progress log then records the last load so that live runs continue from it.
-    """
-    job = IncrementalRefresh(spark, warehouse, spec)
-    done = job.progress.last()
-    pending = landed.join(run_cutoffs(landed), LOAD_ID)
-    if done is not None:
-        pending = pending.where(F.col(LOAD_ID) > done[0])
-    changed = (F.col("_cutoff").isNull() | (F.col("updated_at") >= F.col("_cutoff"))
-               | (F.col("created_at") >= F.col("_cutoff")))
-    report = append_rows(extract(pending.where(changed), spec, None), warehouse.raw_path(spec.name), spec.name)
-    last = load_runs(landed)[-1:] if report.rows_written else []
-    for run in last:
-        job.progress.record(run.load_id, run.loaded_at)
-    return report
-
-
-def merge_batch(stored: DataFrame, batch: DataFrame, spec: TableSpec) -> DataFrame:
-    """Current state after merging landed ``batch`` rows into ``stored``.
-
-    An incoming row replaces the stored row of its key only when its version
-    is greater, or equal with a greater load; merging a batch twice changes
-    nothing.
-    """
-    incoming = with_version(batch, spec).select(*[f.name for f in spec.extracted.fields])
-    return current_state(stored.unionByName(incoming), spec)
+def landed_changes(batch: DataFrame, spec: TableSpec) -> DataFrame:
+    """Landed rows in the layout of a stored current-state table."""
+    return with_version(batch, spec).select(*spec.extracted.names)
 
 
-def upsert_by_load(spark: SparkSession, landed: DataFrame, store: SnapshotStore, spec: TableSpec,
-                   loads_per_commit: int = 1) -> DataFrame:
-    """Merge ``landed`` into a stored current-state table in ascending load order.
+def upsert_by_load(landed: DataFrame, store: DeltaStore, spec: TableSpec) -> DataFrame:
+    """Merge ``landed`` into a stored current-state table, one load per commit in ascending order.
 
-    Each commit merges the next ``loads_per_commit`` loads (one by default)
-    and records the last merged load, so a restart resumes after it and a
-    replayed load changes nothing.  Because newer-wins merging is idempotent
-    and order-insensitive, grouping consecutive loads into one commit gives
-    the same stored table with fewer rewrites.  Returns the stored table.
+    A commit records its load, so a restart resumes after it, and a load
+    merged twice changes nothing.  Returns the stored table.
     """
     done = store.last_commit()
-    version = done[0] if done else None
-    pending = [run for run in load_runs(landed) if version is None or run.load_id > version]
-    for start in range(0, len(pending), loads_per_commit):
-        group = pending[start:start + loads_per_commit]
-        batch = landed.where(F.col(LOAD_ID).between(group[0].load_id, group[-1].load_id))
-        merged = merge_batch(store.read(version), batch, spec)
-        store.commit(merged, group[-1].load_id, group[-1].loaded_at)
-        version = group[-1].load_id
-    return store.read(version)
+    for run in load_runs(landed):
+        if done is None or run.load_id > done[0]:
+            store.commit(landed_changes(landed.where(F.col(LOAD_ID) == run.load_id), spec), run.load_id, run.loaded_at)
+    return store.read()

@@ -58,7 +58,7 @@ def payment_status_summary(payments: DataFrame) -> DataFrame:
             .agg(_count().alias("transaction_count"), X.money_sum().alias("total_amount")))
 
 
-def daily_revenue(payments: DataFrame) -> DataFrame:
+def daily_revenue(payments: DataFrame, zone: str = "UTC") -> DataFrame:
     """Successful payments per franchise, day, currency, method and revenue type.
 
     Keys are projected first and then grouped, so a computed key never groups
@@ -66,7 +66,7 @@ def daily_revenue(payments: DataFrame) -> DataFrame:
     """
     keyed = successful_payments(payments).select(
         X.zero_uuid_to_null("franchise_id").alias("franchise_id"),
-        X.business_date().alias("revenue_date"),
+        X.business_date(zone=zone).alias("revenue_date"),
         F.coalesce(F.col("currency"), F.lit(X.DEFAULT_CURRENCY)).alias("currency"),
         X.payment_method().alias("payment_method"),
         X.revenue_type().alias("revenue_type"),
@@ -106,12 +106,12 @@ def route_context(routes: DataFrame) -> DataFrame:
     )
 
 
-def trip_context(trips: DataFrame) -> DataFrame:
+def trip_context(trips: DataFrame, zone: str = "UTC") -> DataFrame:
     """Every current trip with its business date and normalised labels."""
     return trips.select(
         F.col("id").alias("trip_id"),
         "bus_id", "route_id", "driver_id", "conductor_id", "departure_time", "arrival_time",
-        X.business_date().alias("trip_date"),
+        X.business_date(zone=zone).alias("trip_date"),
         X.trip_label("status").alias("trip_status"),
         F.col("passenger_count").alias("recorded_passenger_count"),
         "total_passengers_carried", "start_mileage", "end_mileage", "distance_covered",
@@ -253,22 +253,23 @@ def route_performance_summary(enriched: DataFrame) -> DataFrame:
 
 
 class Marts:
-    """All thirteen marts over one set of current-state tables, built lazily."""
+    """All thirteen marts over one set of current-state tables, built lazily; days are those of ``zone``."""
 
-    def __init__(self, boardings: DataFrame, payments: DataFrame, trips: DataFrame, routes: DataFrame):
+    def __init__(self, boardings: DataFrame, payments: DataFrame, trips: DataFrame, routes: DataFrame, zone: str = "UTC"):
         self.boardings = boardings
         self.payments = payments
         self.trips = trips
         self.routes = routes
+        self.zone = zone
 
     def build(self) -> dict[str, DataFrame]:
         m1 = trip_passenger_summary(self.boardings)
         m2 = payment_status_summary(self.payments)
-        m3 = daily_revenue(self.payments)
+        m3 = daily_revenue(self.payments, self.zone)
         m4 = revenue_by_type(self.payments)
         m5 = revenue_by_franchise(m3)
         m6 = route_context(self.routes)
-        m7 = trip_context(self.trips)
+        m7 = trip_context(self.trips, self.zone)
         m8 = trip_revenue_summary(self.boardings, self.payments)
         rollup = trip_boarding_rollup(self.boardings, self.payments)
         m9 = trip_passenger_revenue_summary(rollup)

@@ -63,6 +63,16 @@ ROUTES = _struct(
     ("price_km", MONEY), ("franchise_id", STRING),
 )
 
+FINANCIAL_TRANSACTIONS = _struct(
+    ("financial_transaction_id", STRING), ("provider", STRING), ("amount", MONEY), ("fee_amount", MONEY),
+    ("currency", STRING), ("status", STRING), ("settled_at", TS), ("created_at", TS), ("updated_at", TS),
+)
+
+STAGE_EVENTS = _struct(
+    ("id", STRING), ("trip_id", STRING), ("bus_id", STRING), ("stage_id", STRING), ("stage_sequence", INT),
+    ("event_type", STRING), ("event_time", TS), ("created_at", TS), ("updated_at", TS),
+)
+
 BUSES = _struct(
     ("id", STRING), ("bus_type_id", STRING), ("city_id", STRING), ("plate_number", STRING),
     ("fleet_number", STRING), ("capacity", INT), ("standing", INT), ("seating", INT),
@@ -80,7 +90,8 @@ class TableSpec:
     ``window`` is ``"after"`` (changed strictly after the cutoff), ``"since"``
     (changed at or after it) or ``"all"`` (full snapshot).  ``stamps_version``
     says whether extraction adds ``version_ts``; boardings are versioned by
-    ``coalesce(updated_at, created_at)`` instead.
+    ``coalesce(updated_at, created_at)`` instead.  ``opaque`` names columns that
+    a source database keeps in types of its own and that are text here.
     """
 
     name: str
@@ -88,6 +99,7 @@ class TableSpec:
     source: T.StructType
     window: str
     stamps_version: bool = True
+    opaque: tuple[str, ...] = ()
 
     @property
     def landed(self) -> T.StructType:
@@ -110,13 +122,15 @@ class TableSpec:
 
 BOARDINGS_SPEC = TableSpec("boarding_records", "id", BOARDING_RECORDS, "after", stamps_version=False)
 PAYMENTS_SPEC = TableSpec("payment_transactions", "id", PAYMENT_TRANSACTIONS, "after")
-TRIPS_SPEC = TableSpec("trips", "id", TRIPS, "since")
-ROUTES_SPEC = TableSpec("routes", "route_id", ROUTES, "all")
-BUSES_SPEC = TableSpec("buses", "id", BUSES, "all")
+TRIPS_SPEC = TableSpec("trips", "id", TRIPS, "since", opaque=("status", "direction", "billing_method"))
+ROUTES_SPEC = TableSpec("routes", "route_id", ROUTES, "all", opaque=("stage_ids", "start_coordinates", "end_coordinates"))
+BUSES_SPEC = TableSpec("buses", "id", BUSES, "all", opaque=("status",))
+SETTLEMENTS_SPEC = TableSpec("financial_transactions", "financial_transaction_id", FINANCIAL_TRANSACTIONS, "after")
+STAGE_EVENTS_SPEC = TableSpec("stage_events", "id", STAGE_EVENTS, "after")
 
 TABLES: dict[str, TableSpec] = {
     spec.name: spec
-    for spec in (BOARDINGS_SPEC, PAYMENTS_SPEC, TRIPS_SPEC, ROUTES_SPEC, BUSES_SPEC)
+    for spec in (BOARDINGS_SPEC, PAYMENTS_SPEC, TRIPS_SPEC, ROUTES_SPEC, BUSES_SPEC, SETTLEMENTS_SPEC, STAGE_EVENTS_SPEC)
 }
 
 # The four tables a refresh loads; buses are an opt-in extract read by no mart.

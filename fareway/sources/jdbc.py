@@ -11,12 +11,15 @@ extraction cutoff are pushed into the database query.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareway.schemas import LOAD_COLUMNS, TABLES, TableSpec
 
+AS_TEXT = "_as_text"
+
 
 def range_predicates(column: str, lower: str, upper: str, partitions: int) -> list[str]:
     """WHERE clauses splitting ``column`` into ``partitions`` equal time ranges.
@@ -41,18 +44,29 @@ def range_predicates(column: str, lower: str, upper: str, partitions: int) -> li
     return clauses
 
 
+def with_source_text(table: str, columns: Sequence[str], text_type: str) -> str:
+    """A query of ``table`` in which the database itself turns ``columns`` into text, under names of their own."""
+    casts = "".join(f', CAST(source_rows."{c}" AS {text_type}) AS "{c}{AS_TEXT}"' for c in columns)
+    return f"(SELECT source_rows.*{casts} FROM {table} source_rows) with_text"
+
+
 def read_jdbc(spark: SparkSession, url: str, table: str, spec: TableSpec | str, *,
               partition_column: str = "created_at", lower: str | None = None, upper: str | None = None,
-              partitions: int = 1, options: dict[str, str] | None = None) -> DataFrame:
+              partitions: int = 1, text_type: str | None = None, options: dict[str, str] | None = None) -> DataFrame:
     """Read ``table`` from a database in the landed layout of ``spec``.
 
     An ordinary source table has no load columns; the load that appends its rows adds them.
 
+    Arrays, points and enumerations keep the database's own text form if ``text_type`` names its type for text
+    (``text`` in PostgreSQL); without it, Spark turns what it reads into text.
+
     With ``partitions > 1`` the read is split into that many range queries on
     ``partition_column`` between ``lower`` and ``upper``.
     """
     spec = TABLES[spec] if isinstance(spec, str) else spec
     props = {"preferTimestampNTZ": "true", **(options or {})}
+    if text_type and spec.opaque:
+        table = with_source_text(table, spec.opaque, text_type)
     if partitions > 1:
         raw = spark.read.jdbc(url, table, predicates=range_predicates(partition_column, lower, upper, partitions),
                               properties=props)
@@ -66,8 +80,8 @@ def read_jdbc(spark: SparkSession, url: str, table: str, spec: TableSpec | str,
     for field in spec.landed.fields:
         if field.name in LOAD_COLUMNS.names and field.name not in present:
             continue
-        c = F.col(present[field.name.lower()])
-        same = raw.schema[present[field.name.lower()]].dataType == field.dataType
+        name = present.get(f"{field.name}{AS_TEXT}", present.get(field.name.lower()))
+        c, same = F.col(name), raw.schema[name].dataType == field.dataType
         columns.append((c if same else c.cast(field.dataType)).alias(field.name))
     return raw.select(*columns)
 

@@ -21,6 +21,16 @@ def read_landed(spark: SparkSession, source_dir: str, spec: TableSpec | str) ->
     return spark.read.schema(spec.landed).parquet(table_path(source_dir, spec.name))
 
 
+def stream_landed(spark: SparkSession, path: str, spec: TableSpec | str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The files of a landed table as a stream; the table is one file or a folder to which files are added."""
+    spec = TABLES[spec] if isinstance(spec, str) else spec
+    reader = spark.readStream.schema(spec.landed)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    # Only as a pattern may the path of a stream name a file as well as a folder.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as the session names it."""
     base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)

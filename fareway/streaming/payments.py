@@ -1,12 +1,12 @@
 """Continuous maintenance of current payments and the daily revenue mart.
 
-Landed payment rows are read as a stream.  Each micro-batch is merged into a
+Landed payment rows are read as a stream.  Each micro-batch is committed to a
 stored current-state table with newer-wins semantics, and the daily revenue
-mart is updated by retracting the contribution of every replaced payment
-version and adding the new one, so refunds and corrections reduce earlier
-totals.  Every batch commits snapshots under its batch id: a batch replayed
-after a restart rebuilds the same snapshots from the last commit before it,
-so nothing is applied twice.
+mart gets the difference that its payments make: the contribution of every
+replaced version is taken back and the new one added, so refunds and
+corrections reduce earlier totals.  A commit is as large as its batch.  It is
+named after the batch, so a batch replayed after a restart replaces its own
+commits and nothing is applied twice.
 """
 
 from __future__ import annotations
@@ -15,92 +15,59 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fareway.plans.incremental import merge_batch
+from fareway.plans.incremental import current_state_store, landed_changes
 from fareway.plans.marts import REVENUE, daily_revenue
 from fareway.schemas import PAYMENTS_SPEC
-from fareway.sources.store import SnapshotStore
+from fareway.sources.store import DeltaStore
 
 MART_KEYS = ["franchise_id", "revenue_date", "currency", "payment_method", "revenue_type"]
 
 
-def read_payment_stream(spark: SparkSession, landing_dir: str, file_glob: str | None = None,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed rows as a stream from the files of ``landing_dir`` (optionally only those matching ``file_glob``)."""
-    reader = spark.readStream.schema(PAYMENTS_SPEC.landed)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(landing_dir)
+def current_payments_store(spark: SparkSession, root: str) -> DeltaStore:
+    return current_state_store(spark, f"{root}/current_payments", PAYMENTS_SPEC)
 
 
-def current_payments_store(spark: SparkSession, root: str) -> SnapshotStore:
-    return SnapshotStore(spark, f"{root}/current_payments", PAYMENTS_SPEC.extracted)
-
-
-def _previous(store: SnapshotStore, batch_id: int) -> int | None:
-    last = store.last_commit(below=batch_id)
-    return last[0] if last else None
-
-
-def start_current_payments(stream: DataFrame, store: SnapshotStore, checkpoint: str) -> StreamingQuery:
+def start_current_payments(stream: DataFrame, store: DeltaStore, checkpoint: str) -> StreamingQuery:
     """Upsert every micro-batch into the stored current-state table."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        stored = store.read(_previous(store, batch_id))
-        store.commit(merge_batch(stored, batch, PAYMENTS_SPEC), batch_id, str(batch_id))
+        store.commit(landed_changes(batch, PAYMENTS_SPEC), batch_id, str(batch_id))
 
     return (stream.writeStream.foreachBatch(apply)
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
-def revenue_mart_store(spark: SparkSession, root: str) -> SnapshotStore:
+def add_up(rows: DataFrame) -> DataFrame:
+    """The mart from signed rows; groups that fall to zero payments disappear."""
+    summed = rows.groupBy(*MART_KEYS).agg(F.sum("successful_transactions").alias("successful_transactions"),
+                                          F.sum("total_revenue").cast(REVENUE).alias("total_revenue"))
+    return summed.where(F.col("successful_transactions") != 0)
+
+
+def revenue_mart_store(spark: SparkSession, root: str) -> DeltaStore:
     schema = daily_revenue(spark.createDataFrame([], PAYMENTS_SPEC.extracted)).schema
-    return SnapshotStore(spark, f"{root}/daily_revenue", schema)
+    return DeltaStore(spark, f"{root}/daily_revenue", schema, add_up)
 
 
 def _contribution(payments: DataFrame, sign: int) -> DataFrame:
     """Signed daily revenue rows of ``payments``: +1 for new versions, -1 for replaced ones."""
     mart = daily_revenue(payments)
     return mart.select(*MART_KEYS, (F.col("successful_transactions") * sign).alias("successful_transactions"),
-                       (F.col("total_revenue") * sign).alias("total_revenue"))
-
+                       (F.col("total_revenue") * sign).cast(REVENUE).alias("total_revenue"))
 
-def revenue_delta(before: DataFrame, after: DataFrame, touched: DataFrame) -> DataFrame:
-    """Change of the daily revenue mart when the payments in ``touched`` go from ``before`` to ``after``."""
-    old = before.join(touched, "id", "left_semi")
-    new = after.join(touched, "id", "left_semi")
-    return _contribution(old, -1).unionByName(_contribution(new, 1))
 
-
-def apply_delta(mart: DataFrame, delta: DataFrame) -> DataFrame:
-    """Add signed rows to the mart; groups that fall to zero payments disappear."""
-    summed = (mart.unionByName(delta).groupBy(*MART_KEYS)
-              .agg(F.sum("successful_transactions").alias("successful_transactions"),
-                   F.sum("total_revenue").cast(REVENUE).alias("total_revenue")))
-    return summed.where(F.col("successful_transactions") != 0)
+def apply_revenue_batch(batch: DataFrame, batch_id: int, payments: DeltaStore, mart: DeltaStore) -> None:
+    """Commit the difference that a batch makes to the mart, then the batch itself."""
+    incoming = landed_changes(batch, PAYMENTS_SPEC)
+    before = payments.changed(incoming.select("id"), "id", below=batch_id)
+    after = payments.merge(before.unionByName(incoming))
+    mart.commit(_contribution(before, -1).unionByName(_contribution(after, 1)), batch_id, str(batch_id))
+    payments.commit(incoming, batch_id, str(batch_id))
 
 
-def start_daily_revenue(stream: DataFrame, payments: SnapshotStore, mart: SnapshotStore,
-                        checkpoint: str) -> StreamingQuery:
+def start_daily_revenue(stream: DataFrame, payments: DeltaStore, mart: DeltaStore, checkpoint: str) -> StreamingQuery:
     """Keep the daily revenue mart up to date from a stream of payment versions."""
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        previous = _previous(payments, batch_id)
-        before = payments.read(previous)
-        after = merge_batch(before, batch, PAYMENTS_SPEC)
-        payments.commit(after, batch_id, str(batch_id))
-        after = payments.read(batch_id)
-        touched = batch.select("id").distinct()
-        updated = apply_delta(mart.read(previous), revenue_delta(before, after, touched))
-        mart.commit(updated, batch_id, str(batch_id))
-
-    return (stream.writeStream.foreachBatch(apply)
+    return (stream.writeStream.foreachBatch(lambda batch, batch_id: apply_revenue_batch(batch, batch_id, payments, mart))
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
-
-
-def latest(store: SnapshotStore) -> DataFrame:
-    last = store.last_commit()
-    return store.read(last[0] if last else None)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from fareway.schemas import BOARDINGS_SPEC, LOAD_ID
+from fareway.schemas import LOAD_ID
 from fareway.sources.store import ProgressLog
 
 log = logging.getLogger(__name__)
@@ -36,17 +36,6 @@ KEYS_SCHEMA = T.StructType([
 ])
 
 
-def read_boarding_stream(spark: SparkSession, landing_dir: str, file_glob: str | None = None,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed rows as a stream from the files of ``landing_dir`` (optionally only those matching ``file_glob``)."""
-    reader = spark.readStream.schema(BOARDINGS_SPEC.landed)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(landing_dir)
-
-
 def load_watermarks(rows: DataFrame, carried_max: str | None, lateness_hours: int = LATENESS_HOURS) -> DataFrame:
     """Watermark of every load in ``rows``: running maximum of earlier loads minus the lateness."""
     per_load = rows.groupBy(LOAD_ID).agg(F.max("onboarded_at").alias("_load_max"))
@@ -68,7 +57,7 @@ class StageWindowCounts:
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         rows = batch.where(F.col("onboarded_at").isNotNull() & F.col("onboard_stage_id").isNotNull())
-        last = self.progress.markers.last(below=batch_id)
+        last = self.progress.last(below=batch_id)
         carried = last[1] if last else None
         marks = load_watermarks(rows, carried)
         judged = rows.join(marks, LOAD_ID)

@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLE_NAMES = ("boarding_records", "payment_transactions", "trips", "routes", "buses")
+TABLE_NAMES = ("boarding_records", "payment_transactions", "trips", "routes", "buses", "financial_transactions", "stage_events")
 
 
 def duckdb_result(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -1,12 +1,11 @@
 """Model quality laws, and properties of the physical plans."""
 
-import math
-
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from fareway import jobs
 from fareway.plans.analytics import route_day_passengers
+from fareway.plans.models import trip_anomaly_scores
 
 from .conftest import data_dir
 
@@ -48,6 +47,17 @@ def test_anomaly_scores_one_row_per_trip(spark):
     assert scores.where(F.col("anomaly_score") < 0).isEmpty()
 
 
+def test_an_odd_combination_of_usual_values_ranks_first(spark):
+    """Revenue follows riders on made-up trips, except for one full bus with little revenue."""
+    trips = [(f"t{i}", "r", 20 + i % 30, 10.0, (20 + i % 30) * 100 + i % 7 * 10) for i in range(300)] + [("odd", "r", 48, 10.0, 2100)]
+    rows = (spark.createDataFrame(trips, "trip_id string, route_id string, calculated_passenger_count long, distance_covered double, linked_trip_revenue long")
+            .withColumns({"trip_date": F.lit("2026-04-01").cast("date"), "departure_time": F.lit("2026-04-01 08:00:00").cast("timestamp_ntz"),
+                          "arrival_time": F.lit("2026-04-01 09:00:00").cast("timestamp_ntz")}))
+    first = trip_anomaly_scores(rows).orderBy(F.desc("anomaly_score")).first()
+    assert first["trip_id"] == "odd" and first["is_anomaly"]
+    assert max(abs(first["passengers_z"]), abs(first["revenue_z"])) < 2
+
+
 def test_audit_sample_is_stratified_and_repeatable(spark):
     source = data_dir("sf0.01")
     first = jobs.stratified_payment_audit_sample(spark, source)
@@ -64,13 +74,11 @@ def plan(df) -> str:
 
 
 def test_cutoff_reaches_the_scan(spark):
-    text = jobs.extract_trips.__wrapped__ if hasattr(jobs.extract_trips, "__wrapped__") else None
     from fareway.sources.extract import extract
     from fareway.sources.tables import read_landed
     df = extract(read_landed(spark, data_dir("sf0.01"), "trips"), "trips")
     physical = plan(df)
     assert "PushedFilters: [Or(" in physical and "updated_at" in physical
-    assert text is None
 
 
 def test_marts_stay_in_the_jvm(spark):
@@ -89,4 +97,4 @@ def test_scans_read_only_needed_columns(spark):
 
 def test_current_state_limits_before_the_shuffle(spark):
     physical = plan(jobs.current_trips(spark, data_dir("sf0.01")))
-    assert "WindowGroupLimit" in physical and math.isfinite(1.0)
+    assert "WindowGroupLimit" in physical

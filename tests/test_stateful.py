@@ -18,12 +18,10 @@ from fareway.operators.versioning import current_state
 from fareway.plans import incremental, marts
 from fareway.schemas import TABLES
 from fareway.sources.extract import Warehouse
-from fareway.sources.store import SnapshotStore
-from fareway.sources.tables import read_landed
+from fareway.sources.tables import read_landed, stream_landed
 from fareway.streaming import payments as stream
 from fareway.streaming import stage_windows
 
-from .compare import assert_same
 from .conftest import data_dir
 
 LOADS = 40
@@ -68,14 +66,14 @@ def test_payment_stream_survives_a_restart(spark, dirs):
     half = len(paths) // 2
     for chunk in (paths[:half], paths[half:]):
         stage(chunk, dirs["landing"])
-        source = stream.read_payment_stream(spark, dirs["landing"], max_files_per_trigger=7)
+        source = stream_landed(spark, dirs["landing"], "payment_transactions", max_files_per_trigger=7)
         jobs._drain(stream.start_daily_revenue(source, store, mart, f"{dirs['state']}/checkpoint"))
     landed = read_landed(spark, data_dir("sf0.01"), "payment_transactions").where(F.col("_load_id").isin(ids))
     expected = current_state(landed, TABLES["payment_transactions"])
-    got = stream.latest(store)
+    got = store.read()
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
     want = marts.daily_revenue(expected)
-    assert sorted(map(tuple, stream.latest(mart).collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    assert sorted(map(tuple, mart.read().collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
 
 
 def test_stage_windows_do_not_depend_on_batching(spark, dirs):
@@ -84,43 +82,77 @@ def test_stage_windows_do_not_depend_on_batching(spark, dirs):
     results = []
     for per_trigger, name in ((3, "small"), (1000, "one")):
         counter = stage_windows.StageWindowCounts(spark, f"{dirs['state']}/{name}")
-        source = stage_windows.read_boarding_stream(spark, dirs["landing"], max_files_per_trigger=per_trigger)
+        source = stream_landed(spark, dirs["landing"], "boarding_records", max_files_per_trigger=per_trigger)
         jobs._drain(counter.start(source, f"{dirs['state']}/{name}/checkpoint"))
         results.append(sorted(map(tuple, counter.counts().collect()), key=str))
     assert results[0] == results[1] and results[0]
 
 
-def test_upsert_per_load_equals_grouped_and_resumes(spark, tmp_path):
+def rows_of(df):
+    return sorted(map(tuple, df.collect()), key=str)
+
+
+def test_upsert_commits_one_load_at_a_time_and_resumes(spark, tmp_path):
     spec = TABLES["payment_transactions"]
     landed = read_landed(spark, data_dir("sf0.01"), spec.name)
     first = [r[0] for r in landed.select("_load_id").distinct().orderBy("_load_id").limit(12).collect()]
     some = landed.where(F.col("_load_id").isin(first))
-    early = some.where(F.col("_load_id") <= first[5])
-    one = SnapshotStore(spark, str(tmp_path / "one"), spec.extracted)
-    incremental.upsert_by_load(spark, early, one, spec)
-    resumed = incremental.upsert_by_load(spark, some, one, spec)
-    grouped = incremental.upsert_by_load(spark, some, SnapshotStore(spark, str(tmp_path / "all"), spec.extracted),
-                                         spec, loads_per_commit=100)
-    expected = sorted(map(tuple, current_state(some, spec).collect()), key=str)
-    assert sorted(map(tuple, resumed.collect()), key=str) == expected
-    assert sorted(map(tuple, grouped.collect()), key=str) == expected
-    again = incremental.merge_batch(resumed, some, spec)
-    assert sorted(map(tuple, again.collect()), key=str) == expected
-
-
-def test_incremental_runs_match_the_catch_up(spark, tmp_path):
+    root = str(tmp_path / "store")
+    incremental.upsert_by_load(some.where(F.col("_load_id") <= first[6]), incremental.current_state_store(spark, root, spec, fold_after=5), spec)
+    reopened = incremental.current_state_store(spark, root, spec, fold_after=5)
+    assert reopened.last_commit()[0] == first[6]
+    resumed = incremental.upsert_by_load(some, reopened, spec)
+    expected = rows_of(current_state(some, spec))
+    assert rows_of(resumed) == expected
+    assert sorted(r["version"] for r in reopened.commits.all().collect()) == first
+    # A commit holds its load's rows only, and merging it again changes nothing.
+    for load in first[3], first[-1]:
+        rows = some.where(F.col("_load_id") == load)
+        assert spark.read.parquet(f"{root}/delta-{load}").count() == rows.count()
+        reopened.commit(incremental.landed_changes(rows, spec), load, None)
+        assert rows_of(reopened.read()) == expected
+
+
+def test_a_commit_without_its_marker_is_not_read(spark, tmp_path):
+    spec = TABLES["payment_transactions"]
+    store = incremental.current_state_store(spark, str(tmp_path), spec)
+    rows = incremental.landed_changes(read_landed(spark, data_dir("sf0.001"), spec.name), spec)
+    rows.write.parquet(f"{tmp_path}/delta-7")
+    assert incremental.current_state_store(spark, str(tmp_path), spec).read().isEmpty()
+    store.commit(rows, 7, None)
+    assert rows_of(incremental.current_state_store(spark, str(tmp_path), spec).read()) == rows_of(current_state(rows, spec))
+
+
+def test_a_repeated_stream_batch_counts_once(spark, tmp_path):
+    """A batch is repeated if the stream stops after its commits but before its own checkpoint."""
+    landed = read_landed(spark, data_dir("sf0.01"), "payment_transactions")
+    payments, mart = stream.current_payments_store(spark, str(tmp_path)), stream.revenue_mart_store(spark, str(tmp_path))
+    payments.fold_after = mart.fold_after = 2
+    parts = [landed.where(F.pmod(F.xxhash64("id", "_load_id"), F.lit(4)) == i) for i in range(4)]
+    for batch_id in (0, 1, 1, 2, 3, 3):
+        stream.apply_revenue_batch(parts[batch_id], batch_id, payments, mart)
+    expected = current_state(landed, TABLES["payment_transactions"])
+    assert rows_of(mart.read()) == rows_of(marts.daily_revenue(expected))
+
+
+def test_incremental_runs_resume_from_the_saved_cutoff(spark, tmp_path):
     spec = TABLES["trips"]
     landed = read_landed(spark, data_dir("sf0.01"), spec.name)
-    runs = incremental.load_runs(landed)[:15]
-    some = landed.where(F.col("_load_id") <= runs[-1].load_id)
-    step_by_step = Warehouse(spark, str(tmp_path / "steps")).create([spec.name])
-    job = incremental.IncrementalRefresh(spark, step_by_step, spec)
-    cutoff = None
-    for run in runs:
-        job.run(some.where(F.col("_load_id") == run.load_id), run, cutoff)
-        cutoff = run.loaded_at
-    caught_up = Warehouse(spark, str(tmp_path / "bulk")).create([spec.name])
-    incremental.replay_incremental(spark, some, caught_up, spec)
-    assert_same(step_by_step.read_raw(spec.name),
-                (caught_up.read_raw(spec.name).columns,
-                 [tuple(r) for r in caught_up.read_raw(spec.name).collect()]))
+    runs = incremental.load_runs(landed)[:12]
+    warehouse = Warehouse(spark, str(tmp_path / "raw")).create([spec.name])
+    for last in runs[6], runs[-1]:  # stopped after seven runs, then started again
+        incremental.replay_incremental(spark, landed.where(F.col("_load_id") <= last.load_id), warehouse, spec)
+    kept = landed.where(F.col("_load_id") == runs[0].load_id)
+    for before, run in zip(runs, runs[1:]):
+        since = F.lit(before.loaded_at).cast("timestamp_ntz")
+        kept = kept.union(landed.where((F.col("_load_id") == run.load_id) & ((F.col("updated_at") >= since) | (F.col("created_at") >= since))))
+    assert rows_of(warehouse.read_raw(spec.name)) == rows_of(incremental.landed_changes(kept, spec))
+
+
+@pytest.mark.parametrize("job", ["stream_current_payments", "stream_daily_revenue", "stream_stage_boardings_15min"])
+def test_streams_read_files_and_folders_alike(spark, tmp_path, job):
+    for table in ("payment_transactions", "boarding_records"):
+        # One writer's files in load order: some streams depend on it.
+        read_landed(spark, data_dir("sf0.001"), table).coalesce(1).write.option("maxRecordsPerFile", 400).parquet(f"{tmp_path}/{table}.parquet")
+    found = rows_of(getattr(jobs, job)(spark, str(tmp_path)))
+    assert found == rows_of(getattr(jobs, job)(spark, data_dir("sf0.001"))) and found
