@@ -4,6 +4,9 @@ For small sets all subsets that a similar set must share are few: they are liste
 For large sets that would explode. They meet on inverted lists instead, kept for the rarest n-grams of each
 set, of which similar sets share one. The boundary is where listing subsets costs more than reading lists.
 
+Most sets that meet are not similar. A small bitmap of each tells nearly all of them apart before any text is
+fetched: every n-gram flips one bit, so two bitmaps never differ in more bits than the sets do in n-grams.
+
 Copies of a text are one set. Within a list, sets are first compared with one of them, which joins
 near copies however many there are; then only sets that are still in different components meet.
 """
@@ -72,6 +75,12 @@ def signatures(shingles: np.ndarray, percent: int, limit: int, common: np.ndarra
     return np.unique(np.array(found, np.uint64))
 
 
+def parity_bitmap(shingles: np.ndarray) -> np.ndarray:
+    """2,048 bits, of which each n-gram flips one."""
+    flips = np.bincount((shingles & np.uint64(2047)).astype(np.int64), minlength=2048)
+    return np.packbits((flips & 1).astype(np.uint8)).view(np.int64)
+
+
 def _common_shingles(texts: DataFrame, n: int, sample_rows: int, least_rows: int = 10) -> np.ndarray:
     """N-grams of many texts, which come last in the order; it alone depends on this sample, not the result."""
     share = sample_rows / max(texts.count(), 1)
@@ -86,8 +95,18 @@ def _common_shingles(texts: DataFrame, n: int, sample_rows: int, least_rows: int
     return np.sort(rows.select("shingle").toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, sizes: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar."""
+    for c in "ab":
+        pairs = pairs.join(sizes.select(F.col("node").alias(c), F.col("size").alias(f"{c}_size"), F.col("bits").alias(f"{c}_bits")), c)
+    both = F.col("a_size") + F.col("b_size")
+    shared = F.floor((percent * both + 99 + percent) / (100 + percent))  # n-grams that similar sets of these sizes share at least
+    differing = F.aggregate(F.zip_with("a_bits", "b_bits", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, bits: total + bits)
+    close = stored(pairs.where(differing <= both - 2 * shared).select("a", "b"))
+    chosen = close.select(F.col("a").alias("node")).union(close.select("b")).distinct().join(sizes, "node").select("node", "row.doc", "row.content")
+    contents = stored(texts.join(chosen, texts["doc"].eqNullSafe(chosen["doc"]) & (texts["content"] == chosen["content"]))
+                      .dropDuplicates(["node"]).select("node", "text"))
+
     @F.arrow_udf("boolean")
     def similar(ones: pa.Array, others: pa.Array) -> pa.Array:
         found, last, known = [], None, None
@@ -100,8 +119,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataF
             found.append(100 * shared >= percent * (len(known) + len(mine) - shared))
         return pa.array(found, pa.bool_())
 
-    one, other = (texts.select(F.col("node").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
-    return stored(pairs.join(other, "b").join(one, "a").where(similar("text_a", "text_b")).select("a", "b"))
+    one, other = (contents.select(F.col("node").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
+    return stored(close.join(other, "b").join(one, "a").where(similar("text_a", "text_b")).select("a", "b"))
 
 
 def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", n: int = 4, percent: int = 85,
@@ -119,33 +138,33 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", n: in
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, sizes, signs = [], [], []
+            nodes, sizes, bits, signs = [], [], [], []
             for value in batch.column("text"):
                 shingles = shingle_set(value.as_py(), n)
                 sizes.append(len(shingles))
                 whole = RunHashes(shingles).run(np.array([0]), np.array([len(shingles)])).view(np.int64)[0]
                 nodes.append(whole if len(shingles) else None)
+                bits.append(parity_bitmap(shingles))
                 signs.append(signatures(shingles, percent, limit, common).view(np.int64) if len(shingles) else [])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc"), batch.column("content"), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(signs, pa.list_(pa.int64()))],
-                ["doc", "content", "node", "n_shingles", "signs"])
+                [batch.column("doc"), batch.column("content"), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
+                 pa.array(bits, pa.list_(pa.int64())), pa.array(signs, pa.list_(pa.int64()))],
+                ["doc", "content", "node", "n_shingles", "bits", "signs"])
 
     kind = texts.schema["doc"].dataType.simpleString()
-    sets = stored(texts.mapInArrow(scan, f"doc {kind}, content long, node long, n_shingles long, signs array<long>"))
+    sets = stored(texts.mapInArrow(scan, f"doc {kind}, content long, node long, n_shingles long, bits array<long>, signs array<long>"))
     postings = sets.select("node", F.col("n_shingles").alias("size"), F.explode("signs").alias("sign"))
     lists = postings.groupBy("sign").agg(F.min("node").alias("head"), F.max("node").alias("last")).where("head < last")
     shared = stored(postings.join(lists.select("sign", "head"), "sign").distinct())
 
     by_key = F.struct(F.col("doc").isNull().alias("last"), "doc", "content")
-    sizes = sets.groupBy("node").agg(F.min(by_key).alias("row"), F.min("n_shingles").alias("size")).where("node is not null")
+    sizes = stored(sets.where("node is not null").groupBy("node")
+                   .agg(F.min(by_key).alias("row"), F.min("n_shingles").alias("size"), F.any_value("bits").alias("bits")))
     head = sizes.select(F.col("node").alias("a"), F.col("size").alias("a_size"))
     close = F.least("a_size", "b_size") * 100 >= F.greatest("a_size", "b_size") * percent
     stars = stored(shared.where("node <> head").select(F.col("head").alias("a"), F.col("node").alias("b"), F.col("size").alias("b_size"))
                    .distinct().join(head, "a").where(close).select("a", "b"))
-    chosen = shared.select("node").distinct().join(sizes, "node").select("node", "row.doc", "row.content")
-    contents = stored(texts.join(chosen, texts["doc"].eqNullSafe(chosen["doc"]) & (texts["content"] == chosen["content"]))
-                      .dropDuplicates(["node"]).select("node", "text"))
-    links = _verified(stars, contents, n, percent)
+    links = _verified(stars, sizes, texts, n, percent)
 
     near = connected_components(links)
     placed = shared.join(near, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -158,7 +177,7 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", n: in
                                                       F.col("component").alias("b_component"))
     rest = (outside.join(inside, "sign").where((F.col("a_component") != F.col("b_component")) & close)
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    groups = connected_components(links.union(_verified(stored(rest), contents, n, percent)))
+    groups = connected_components(links.union(_verified(stored(rest), sizes, texts, n, percent)))
 
     grouped = sets.select("doc", "content", "node", "n_shingles").join(groups, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))

@@ -6,13 +6,14 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 import sentencepiece
 
 import corpus_pipeline
 from fareway.llm import chat_tree
 from fareway.llm.benchmark_index import find_contamination
-from fareway.llm.jaccard_join import link_similar
+from fareway.llm.jaccard_join import link_similar, parity_bitmap
 from fareway.llm.jobs import conversation_digests, tokenizer_file
 from fareway.llm.language_id import identify_languages, train_filter
 from fareway.llm.licenses import find_licenses
@@ -238,3 +239,10 @@ def test_empty_tables_give_empty_results(spark, docs):
     for result in (remove_repeated_passages(none), link_similar(none), find_licenses(none), measure_quality(none),
                    shard_documents(none, [1.0]), find_contamination(none, none.withColumnRenamed("doc_id", "item_id"))):
         assert result.count() == 0
+
+
+def test_bitmaps_never_drop_similar_sets():
+    for _ in range(300):
+        shared, ours, theirs = (np.array([RANDOM.getrandbits(64) for _ in range(RANDOM.randint(0, 900))], np.uint64) for _ in range(3))
+        one, other = (parity_bitmap(np.concatenate([shared, own])) for own in (ours, theirs))
+        assert sum(int(x).bit_count() for x in (one ^ other).view(np.uint64)) <= len(ours) + len(theirs)
