@@ -9,6 +9,7 @@ run), not data, so it is read to the driver.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,10 +82,17 @@ def upsert_by_load(landed: DataFrame, store: DeltaStore, spec: TableSpec) -> Dat
     """Merge ``landed`` into a stored current-state table, one load per commit in ascending order.
 
     A commit records its load, so a restart resumes after it, and a load
-    merged twice changes nothing.  Returns the stored table.
+    merged twice changes nothing.  The next loads are written while earlier
+    commits complete.  Returns the stored table.
     """
     done = store.last_commit()
-    for run in load_runs(landed):
-        if done is None or run.load_id > done[0]:
-            store.commit(landed_changes(landed.where(F.col(LOAD_ID) == run.load_id), spec), run.load_id, run.loaded_at)
+    pending = [run for run in load_runs(landed) if done is None or run.load_id > done[0]]
+
+    def write(run: LoadRun) -> LoadRun:
+        store.write(landed_changes(landed.where(F.col(LOAD_ID) == run.load_id), spec), run.load_id)
+        return run
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        for run in pool.map(write, pending):
+            store.complete(run.load_id, run.loaded_at)
     return store.read()

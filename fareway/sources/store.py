@@ -115,7 +115,15 @@ class DeltaStore:
 
     def commit(self, changes: DataFrame, version: int, position: str | None) -> None:
         """Write ``changes`` as commit ``version``; a repeated commit replaces its own rows."""
+        self.write(changes, version)
+        self.complete(version, position)
+
+    def write(self, changes: DataFrame, version: int) -> None:
+        """The first half of a commit, which no reader sees; several may be written at once."""
         changes.select(*self.schema.names).write.mode("overwrite").parquet(f"{self.root}/delta-{version}")
+
+    def complete(self, version: int, position: str | None) -> None:
+        """The second half of a commit: from now on it counts. Commits are completed in ascending order."""
         self.commits.record(version, position)
         base, versions = self._parts
         if version > max([base, *versions]):
