@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-#: A turn reads <|role|>text<|end|>. In roles and texts a backslash guards each "|" after "<" and each backslash.
+#: A turn reads <|role|>text<|end|>. In roles and texts a backslash guards each "|" after "<" and each backslash,
+#: and a "<" at the end of a role.
 END = "<|end|>"
 TURN = re.compile(r"<\|((?:[^<|\\]|\\.|<(?!\|)|(?<!<)\|(?!>))*)\|>(.*?)<\|end\|>", re.S)
 
@@ -30,6 +31,10 @@ def escape(text: str) -> str:
     return re.sub(r"\\|(?<=<)\||\|(?=>)", lambda m: "\\" + m[0], text)
 
 
+def role_mark(role: str) -> str:
+    return "<|" + re.sub(r"<\Z", r"\\<", escape(role)) + "|>"
+
+
 def unescape(text: str) -> str:
     return re.sub(r"\\(.)", r"\1", text, flags=re.S)
 
@@ -64,7 +69,7 @@ class Sequence:
             if len(ancestors) > 1 and ancestors[-2]["end"] == ancestors[-1]["start"]:
                 ancestors[-2:] = [{"start": ancestors[-2]["start"], "end": ancestors[-1]["end"]}]
             start, position = len(self.tokens), self.positions[above["end"] - 1] + 1 if above else 0
-            parts = [f"<|{escape(role)}|>", escape(text), END]
+            parts = [role_mark(role), escape(text), END]
             for part in parts:
                 ids = tokenizer.encode(part, add_special_tokens=False).ids
                 self.tokens += ids
