@@ -30,18 +30,32 @@ PHRASES = [
     Template("mit", "mit license", phrase=True),
 ]
 
+_FREE = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+_CREATIVE = "This work is licensed under a Creative Commons "
+
 #: Openings of common license notices.
 NOTICES = [
     Template("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
                     "associated documentation files, to deal in the Software without restriction"),
+    Template("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
+                    "is hereby granted"),
     Template("apache", "Licensed under the Apache License, Version 2.0; you may not use this file except in compliance "
                        "with the License"),
     Template("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted "
                     "provided that the following conditions are met"),
-    Template("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                    "General Public License as published by the Free Software Foundation"),
+    Template("gpl", _FREE + "General Public License as published by the Free Software Foundation"),
+    Template("lgpl", _FREE + "Lesser General Public License as published by the Free Software Foundation"),
+    Template("agpl", _FREE + "Affero General Public License as published by the Free Software Foundation"),
     Template("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    Template("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    Template("epl", "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+                    "License"),
+    Template("unlicense", "This is free and unencumbered software released into the public domain"),
+    Template("cc-by", _CREATIVE + "Attribution 4.0 International License"),
+    Template("cc-by-sa", _CREATIVE + "Attribution-ShareAlike 4.0 International License"),
+    Template("cc-by-nd", _CREATIVE + "Attribution-NoDerivatives 4.0 International License"),
+    Template("cc-by-nc", _CREATIVE + "Attribution-NonCommercial 4.0 International License"),
+    Template("cc-by-nc-sa", _CREATIVE + "Attribution-NonCommercial-ShareAlike 4.0 International License"),
+    Template("cc-by-nc-nd", _CREATIVE + "Attribution-NonCommercial-NoDerivatives 4.0 International License"),
 ]
 
 
@@ -91,7 +105,8 @@ def find_licenses(docs: DataFrame, templates: Sequence[Template] = (*PHRASES, *N
     phrases, 0 for none); ``spans``, the notices with label, first word, last word and score.
 
     Diagonals at most ``max_shift`` apart count as one notice. It counts if at least ``min_share`` of the
-    template's runs voted for it. Templates have two words at least. A null or empty text has no words
+    template's runs voted for it. Where notices overlap, the one with the greatest share counts, so a variant of a
+    license isn't taken for the license itself. Templates have two words at least. A null or empty text has no words
     and no notices; rows that repeat both key and text give one row; other columns play no part.
     """
     document = ["key", "content", "n_words"]
@@ -113,6 +128,15 @@ def find_licenses(docs: DataFrame, templates: Sequence[Template] = (*PHRASES, *N
              .withColumn("score", F.col("votes") / F.col("runs"))
              .withColumn("found", F.col("score") >= F.when(F.col("phrase"), 1.0).otherwise(min_share))
              .withColumn("exact", F.col("found") & F.col("phrase")))
+    # Notices that overlap form a passage, of which the best counts.
+    notice = F.col("found") & ~F.col("phrase")
+    along = Window.partitionBy(*document).orderBy("first", "last", "template")
+    reached = F.max(F.when(notice, F.col("last"))).over(along.rowsBetween(Window.unboundedPreceding, -1))
+    rank = F.when(notice, F.struct("score", "votes", "template", "first"))
+    spans = (spans.withColumn("opens", (notice & F.coalesce(reached < F.col("first"), F.lit(True))).cast("int"))
+             .withColumn("passage", F.sum("opens").over(along.rowsBetween(Window.unboundedPreceding, 0)))
+             .withColumn("best", F.max(rank).over(Window.partitionBy(*document, "passage")))
+             .withColumn("found", F.col("exact") | (notice & (rank == F.col("best")))))
     joined = lambda found: F.array_join(F.array_sort(F.collect_set(F.when(F.col(found), F.col("label")))), ",")
     return (spans.groupBy(*document)
             .agg(F.count_if("exact").alias("n_base"),
