@@ -12,26 +12,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fareway.llm.storage import stored
+
 #: Records of a shard are numbered in this many hash ranges at once.
 SLOT_RANGES = 1024
 
 
-def rendezvous_shard(key: Column, weights: Sequence[float]) -> Column:
-    """The shard, from 0, that wins ``key``; a shard's share is in proportion to its weight.
+def shard_score(key: Column, shard: Column, weight: Column) -> Column:
+    """``score`` and ``shard``: the greatest wins. Only the key's text counts."""
+    # 52 bits of the hash as a number between 0 and 1, both excluded
+    unit = (F.shiftrightunsigned(F.xxhash64(key.cast("string"), shard), 12) + 0.5) / F.lit(2.0**52)
+    return F.struct((-weight / F.log(unit)).alias("score"), shard.alias("shard"))
+
 
-    Only the key's text counts. All null keys go to one shard. Shards of weight 0 get nothing.
+def winning_score(key: Column, weights: Sequence[float]) -> Column:
+    """The score of the shard, from 0, that wins ``key``; a shard's share is in proportion to its weight.
+
+    All null keys go to one shard. Shards of weight 0 get nothing.
     """
     if not any(w > 0 for w in weights) or any(w < 0 for w in weights):
         raise ValueError("weights must not be negative, and one must be above 0")
     shards = F.array(*[F.struct(F.lit(i).alias("shard"), F.lit(float(w)).alias("weight"))
                        for i, w in enumerate(weights) if w > 0])
 
-    def score(shard: Column) -> Column:
-        # 52 bits of the hash as a number between 0 and 1, both excluded
-        unit = (F.shiftrightunsigned(F.xxhash64(key.cast("string"), shard["shard"]), 12) + 0.5) / F.lit(2.0**52)
-        return F.struct((-shard["weight"] / F.log(unit)).alias("score"), shard["shard"].alias("shard"))
-
-    return F.array_max(F.transform(shards, score))["shard"]
+    return F.array_max(F.transform(shards, lambda s: shard_score(key, s["shard"], s["weight"])))
 
 
 def number_slots(records: DataFrame, shard: str = "shard", slot: str = "slot") -> DataFrame:
@@ -68,10 +72,10 @@ def shard_documents(docs: DataFrame, weights: Sequence[float], key: str = "doc_i
     A null text has size 16 and the checksum of an empty one.
     """
     content = F.coalesce(F.col(text), F.lit(""))
-    grown = [*weights, sum(weights) / len(weights)]
     placed = docs.select(
         F.col(key), (F.octet_length(content) + 16).cast("long").alias("size"),
-        F.crc32(content.cast("binary")).alias("text_crc32"),
-        rendezvous_shard(F.col(key), weights).alias("shard"),
-        rendezvous_shard(F.col(key), grown).alias("grown_shard"))
-    return number_slots(placed)
+        F.crc32(content.cast("binary")).alias("text_crc32"), winning_score(F.col(key), weights).alias("_winner"))
+    added = shard_score(F.col(key), F.lit(len(weights)), F.lit(sum(weights) / len(weights)))
+    # Only these small rows are read twice when slots are numbered, not the texts.
+    return number_slots(stored(placed.select(
+        key, "size", "text_crc32", F.col("_winner.shard").alias("shard"), F.greatest("_winner", added)["shard"].alias("grown_shard"))))
