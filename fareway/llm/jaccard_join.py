@@ -7,19 +7,20 @@ set, of which similar sets share one. The boundary is where listing subsets cost
 Most sets that meet are not similar. A small bitmap of each tells nearly all of them apart before any text is
 fetched: every n-gram flips one bit, so two bitmaps never differ in more bits than the sets do in n-grams.
 
-Copies of a text are one set. Within a list, sets are first compared with one of them, which joins
-near copies however many there are; then only sets that are still in different components meet.
+Copies of a text are one set. Every set is first compared with the one set that heads most of its lists, which
+joins near copies however many there are, then with the heads of lists that are still in several components. What
+is left outside the largest component of a list meets the list's other sets, by size and bitmap.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
-from math import comb
+from math import comb, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareway.llm.components import connected_components
@@ -81,6 +82,20 @@ def parity_bitmap(shingles: np.ndarray) -> np.ndarray:
     return np.packbits((flips & 1).astype(np.uint8)).view(np.int64)
 
 
+def _may_be_similar(percent: int, longs: int) -> Column:
+    """False only for sets a and b that can't be similar by their sizes and by bitmaps of so many ``longs``."""
+    both = F.col("a_size") + F.col("b_size")
+    shared = F.floor((percent * both + 99 + percent) / (100 + percent))  # n-grams that similar sets of these sizes share at least
+    differing = sum((F.bit_count(F.col("a_bits")[i].bitwiseXOR(F.col("b_bits")[i])) for i in range(longs)), F.lit(0))
+    near_sizes = F.least("a_size", "b_size") * 100 >= F.greatest("a_size", "b_size") * percent
+    return near_sizes & (differing <= both - 2 * shared)
+
+
+def _folded(bits: Column) -> Column:
+    """The bitmap of the same n-grams with a quarter of the bits."""
+    return F.array(*[bits[i].bitwiseXOR(bits[i + 8]).bitwiseXOR(bits[i + 16]).bitwiseXOR(bits[i + 24]) for i in range(8)])
+
+
 def _common_shingles(texts: DataFrame, n: int, sample_rows: int, least_rows: int = 10) -> np.ndarray:
     """N-grams of many texts, which come last in the order; it alone depends on this sample, not the result."""
     share = sample_rows / max(texts.count(), 1)
@@ -99,10 +114,7 @@ def _verified(pairs: DataFrame, sizes: DataFrame, texts: DataFrame, n: int, perc
     """The pairs (a, b) whose sets are similar."""
     for c in "ab":
         pairs = pairs.join(sizes.select(F.col("node").alias(c), F.col("size").alias(f"{c}_size"), F.col("bits").alias(f"{c}_bits")), c)
-    both = F.col("a_size") + F.col("b_size")
-    shared = F.floor((percent * both + 99 + percent) / (100 + percent))  # n-grams that similar sets of these sizes share at least
-    differing = F.aggregate(F.zip_with("a_bits", "b_bits", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, bits: total + bits)
-    close = stored(pairs.where(differing <= both - 2 * shared).select("a", "b"))
+    close = stored(pairs.where(_may_be_similar(percent, 32)).select("a", "b"))
     chosen = close.select(F.col("a").alias("node")).union(close.select("b")).distinct().join(sizes, "node").select("node", "row.doc", "row.content")
     contents = stored(texts.join(chosen, texts["doc"].eqNullSafe(chosen["doc"]) & (texts["content"] == chosen["content"]))
                       .dropDuplicates(["node"]).select("node", "text"))
@@ -123,6 +135,32 @@ def _verified(pairs: DataFrame, sizes: DataFrame, texts: DataFrame, n: int, perc
     return stored(close.join(other, "b").join(one, "a").where(similar("text_a", "text_b")).select("a", "b"))
 
 
+def _open_lists(shared: DataFrame, components: DataFrame) -> DataFrame:
+    """The lists (sign, head, node, size) with sets of several components, and the ``component`` of each set."""
+    placed = shared.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    several = placed.groupBy("sign").agg(F.min("component").alias("one"), F.max("component").alias("other")).where("one < other")
+    return stored(placed.join(several.select("sign"), "sign", "left_semi"))
+
+
+def pairs_apart(lists: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of a list that are in different components and may be similar.
+
+    Sets of the list's largest component don't meet each other. Sets are dealt by size too: similar ones are in the
+    same band of sizes or in neighbouring ones.
+    """
+    largest = (lists.groupBy("sign", "component").count().groupBy("sign")
+               .agg(F.max_by("component", F.struct("count", "component")).alias("largest")))
+    band = F.floor(F.log("size") / (1.001 * log(100 / percent) + 1e-9))
+    members = (lists.join(largest, "sign").join(sizes.select("node", _folded(F.col("bits")).alias("bits")), "node")
+               .withColumn("outside", F.col("component") != F.col("largest")).withColumn("band", band))
+    one, other = (members.select("sign", "band", *[F.col(c).alias(f"{side}_{c}") for c in ("node", "size", "bits", "component", "outside")])
+                  for side in "ab")
+    one = one.where("a_outside").withColumn("band", F.explode(F.array(*[F.col("band") + step for step in (-1, 0, 1)])))
+    once = ~F.col("b_outside") | (F.col("a_node") < F.col("b_node"))
+    return (one.join(other, ["sign", "band"]).where((F.col("a_component") != F.col("b_component")) & once & _may_be_similar(percent, 8))
+            .select(F.least("a_node", "b_node").alias("a"), F.greatest("a_node", "b_node").alias("b")).distinct())
+
+
 def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", n: int = 4, percent: int = 85,
                  list_cost: int = 8, sample_rows: int = 20_000) -> DataFrame:
     """Group texts that share at least ``percent`` of their distinct ``n``-word runs, directly or through others.
@@ -160,24 +198,18 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", n: in
     by_key = F.struct(F.col("doc").isNull().alias("last"), "doc", "content")
     sizes = stored(sets.where("node is not null").groupBy("node")
                    .agg(F.min(by_key).alias("row"), F.min("n_shingles").alias("size"), F.any_value("bits").alias("bits")))
-    head = sizes.select(F.col("node").alias("a"), F.col("size").alias("a_size"))
-    close = F.least("a_size", "b_size") * 100 >= F.greatest("a_size", "b_size") * percent
-    stars = stored(shared.where("node <> head").select(F.col("head").alias("a"), F.col("node").alias("b"), F.col("size").alias("b_size"))
-                   .distinct().join(head, "a").where(close).select("a", "b"))
+    stars = (shared.where("node <> head").groupBy("node", "head").count()
+             .groupBy(F.col("node").alias("b")).agg(F.max_by("head", F.struct("count", "head")).alias("a")))
     links = _verified(stars, sizes, texts, n, percent)
 
-    near = connected_components(links)
-    placed = shared.join(near, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    split = placed.groupBy("sign").agg(F.min("component").alias("one"), F.max("component").alias("other")).where("one < other")
-    open_lists = stored(placed.join(split.select("sign"), "sign"))
-    heads = open_lists.where("node = head").select("sign", F.col("component").alias("main"))
-    outside = (open_lists.join(heads, "sign").where("component <> main")
-               .select("sign", F.col("node").alias("a"), F.col("size").alias("a_size"), F.col("component").alias("a_component")))
-    inside = open_lists.where("node <> head").select("sign", F.col("node").alias("b"), F.col("size").alias("b_size"),
-                                                      F.col("component").alias("b_component"))
-    rest = (outside.join(inside, "sign").where((F.col("a_component") != F.col("b_component")) & close)
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    groups = connected_components(links.union(_verified(stored(rest), sizes, texts, n, percent)))
+    placed = _open_lists(shared, connected_components(links))
+    heads = placed.where("node = head").select("sign", F.col("component").alias("main"))
+    others = placed.join(heads, "sign").where("component <> main").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct()
+    links = stored(links.union(_verified(others, sizes, texts, n, percent)))
+
+    placed = _open_lists(shared, connected_components(links))
+    rest = stored(pairs_apart(placed, sizes, percent))
+    groups = connected_components(links.union(_verified(rest, sizes, texts, n, percent)))
 
     grouped = sets.select("doc", "content", "node", "n_shingles").join(groups, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))

@@ -1,6 +1,7 @@
 """Corpus operators against brute-force versions, on small made-up texts with odd rows among them."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -13,7 +14,7 @@ import sentencepiece
 import corpus_pipeline
 from fareway.llm import chat_tree
 from fareway.llm.benchmark_index import find_contamination
-from fareway.llm.jaccard_join import link_similar, parity_bitmap
+from fareway.llm.jaccard_join import link_similar, pairs_apart, parity_bitmap
 from fareway.llm.jobs import conversation_digests, tokenizer_file
 from fareway.llm.language_id import identify_languages, train_filter
 from fareway.llm.licenses import find_licenses
@@ -85,6 +86,34 @@ def test_near_copies_are_linked_whatever_their_keys(spark):
     assert found == {(None, 5): 1, (5, 5): 1, (None, 6): 2, (6, 6): 1, (7, 7): 3, (8, 7): 1}
 
 
+def test_many_near_copies_and_a_shared_passage_are_grouped_as_pair_by_pair(spark):
+    # Made-up texts: copies with a few words changed each, unlike texts around one passage, and short ones.
+    base, passage, texts = words(120), words(60), []
+    for n in range(70):
+        copy = list(base)
+        for _ in range(n % 5):
+            copy[RANDOM.randrange(len(copy))] = "changed"
+        texts += [copy, [*words(20), *passage, *words(n % 9)], words(3) + base[:n % 8 + 4]]
+    sets = [{tuple(t[a:a + 4]) for a in range(max(len(t) - 3, 1))} for t in texts]
+    group = list(range(len(sets)))
+    for i, one in enumerate(sets):
+        for j in range(i):
+            if group[i] != group[j] and 100 * len(one & sets[j]) >= 85 * len(one | sets[j]):
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    found = link_similar(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(group))
+
+
+def test_unlike_sets_of_one_list_form_no_pairs(spark):
+    sets = [np.array([RANDOM.getrandbits(64) for _ in range(RANDOM.randint(80, 100))], np.uint64) for _ in range(150)]
+    sets.append(sets[0][:-1])
+    rows = [(i, len(s), parity_bitmap(s).tolist()) for i, s in enumerate(sets)]
+    sizes = spark.createDataFrame(rows, "node long, size long, bits array<long>")
+    lists = spark.createDataFrame([(1, 0, i, n, i) for i, n, _ in rows], "sign long, head long, node long, size long, component long")
+    assert [tuple(r) for r in pairs_apart(lists, sizes, 85).collect()] == [(0, 150)]
+
+
 def test_license_phrases_stand_where_they_are_found(docs):
     found = {r.doc_id: r for r in find_licenses(docs).collect()}
     named = found[10]
@@ -100,6 +129,18 @@ def test_a_quoted_notice_with_a_word_left_out_is_found(spark):
     assert row.labels == "bsd" and row.n_base == 0 and 0.6 <= row.score < 1
 
 
+@pytest.mark.parametrize(("name", "label"), [
+    ("GNU General Public License", "gpl"), ("GNU Lesser General Public License", "lgpl"), ("GNU Affero General Public License", "agpl"),
+    ("Attribution", "cc-by"), ("Attribution-NonCommercial", "cc-by-nc"), ("Attribution-NonCommercial-NoDerivatives", "cc-by-nc-nd")])
+def test_variants_of_a_license_have_labels_of_their_own(spark, name, label):
+    notice = (f"This program is free software: you can redistribute it and/or modify it under the terms of the {name} as published "
+              "by the Free Software Foundation" if "GNU" in name else
+              f"This work is licensed under a Creative Commons {name} 4.0 International License")
+    other = "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"
+    row = find_licenses(spark.createDataFrame([(1, f"{notice}. {other}")], "doc_id long, text string")).first()
+    assert row.labels == f"{label},mpl" and len({s.label for s in row.spans}) == 2
+
+
 def test_a_new_shard_only_takes_rows(docs):
     rows = shard_documents(docs.union(docs.limit(3)), [1.0, 2.0, 1.0]).collect()
     slots = {}
@@ -217,6 +258,15 @@ def test_unigram_pieces_equal_the_librarys(texts, tmp_path, byte_fallback):
         PieceCodec(train("char", 300))
 
 
+def test_turns_with_any_marks_are_read_back():
+    # Made-up roles and texts of nothing but the template's own marks.
+    marked = ["".join(x) for n in range(5) for x in itertools.product("<|>\\", repeat=n)]
+    for i, one in enumerate(marked):
+        turns = [(one, marked[-i]), (marked[i // 2], one)]
+        text = "".join(chat_tree.role_mark(role) + chat_tree.escape(t) + chat_tree.END for role, t in turns)
+        assert [(chat_tree.unescape(r), chat_tree.unescape(t)) for r, t in chat_tree.TURN.findall(text)] == turns
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs tokenizer files")
 def test_conversations_survive_formatting(spark):
     # Made-up turns that imitate the template's own marks.
