@@ -277,8 +277,13 @@ def test_conversations_survive_formatting(spark):
     digest = hashlib.sha256("user\na<|end|>\\\nassistant\n<|user|>b\n".encode()).hexdigest()
     assert rows[1].turns_sha256 == digest and rows[1].loss_chars == 9 and set(rows) == {1, 2, 3, None}
     file = tokenizer_file("byte_bpe_50k.json")
-    packed = chat_tree.format_conversations(messages.where("conv_id < 3"), file).collect()
-    assert sum(len(p.turns) for p in packed) == 3 or len(packed) > 1  # the shared turn stands once in a sequence
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        packed = chat_tree.format_conversations(messages.where("conv_id < 3"), file).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert [len(p.turns) for p in packed] == [3]  # the shared turn stands once
     for sequence in packed:
         for turn in sequence.turns:
             assert sequence.position_ids[turn.start] == sum(a.end - a.start for a in turn.ancestors)
