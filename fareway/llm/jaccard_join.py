@@ -146,18 +146,22 @@ def pairs_apart(lists: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of a list that are in different components and may be similar.
 
     Sets of the list's largest component don't meet each other. Sets are dealt by size too: similar ones are in the
-    same band of sizes or in neighbouring ones.
+    same band of sizes or in neighbouring ones. A pair that shares several lists is kept for the first of them, as
+    far as the first few lists of both sets tell.
     """
     largest = (lists.groupBy("sign", "component").count().groupBy("sign")
                .agg(F.max_by("component", F.struct("count", "component")).alias("largest")))
     band = F.floor(F.log("size") / (1.001 * log(100 / percent) + 1e-9))
-    members = (lists.join(largest, "sign").join(sizes.select("node", _folded(F.col("bits")).alias("bits")), "node")
+    first = lists.groupBy("node").agg(F.slice(F.array_sort(F.collect_set("sign")), 1, 16).alias("first"))
+    members = (lists.join(largest, "sign").join(sizes.select("node", _folded(F.col("bits")).alias("bits")), "node").join(first, "node")
+               .withColumn("earlier", F.filter("first", lambda sign: sign < F.col("sign")))
                .withColumn("outside", F.col("component") != F.col("largest")).withColumn("band", band))
-    one, other = (members.select("sign", "band", *[F.col(c).alias(f"{side}_{c}") for c in ("node", "size", "bits", "component", "outside")])
+    one, other = (members.select("sign", "band", *[F.col(c).alias(f"{side}_{c}") for c in ("node", "size", "bits", "component", "outside", "earlier")])
                   for side in "ab")
     one = one.where("a_outside").withColumn("band", F.explode(F.array(*[F.col("band") + step for step in (-1, 0, 1)])))
     once = ~F.col("b_outside") | (F.col("a_node") < F.col("b_node"))
-    return (one.join(other, ["sign", "band"]).where((F.col("a_component") != F.col("b_component")) & once & _may_be_similar(percent, 8))
+    apart = (F.col("a_component") != F.col("b_component")) & once
+    return (one.join(other, ["sign", "band"]).where(apart & _may_be_similar(percent, 8) & ~F.arrays_overlap("a_earlier", "b_earlier"))
             .select(F.least("a_node", "b_node").alias("a"), F.greatest("a_node", "b_node").alias("b")).distinct())
 
 
