@@ -15,10 +15,11 @@ from pyspark.sql import types as T
 from fareway.operators import history
 from fareway.functions import expressions as X
 from fareway.operators.versioning import as_of, current_state
-from fareway.plans import analytics, approx, checks, incremental, maintenance, marts, models, network, quality, reconciliation, refresh, stages
+from fareway.plans import analytics, approx, checks, incremental, maintenance, marts, models, network, planning, quality, reconciliation, refresh, stages, statements
 from fareway.schemas import BOARDING_RECORDS, REFRESH_TABLES, TABLES
 from fareway.sources import sinks
 from fareway.sources.compaction import CompactedTables
+from fareway.sources.erasure import StoredTables, forget_riders
 from fareway.sources.extract import DEFAULT_CUTOFF, Warehouse
 from fareway.sources.tables import Landed, new_run_dir, read_landed, stream_landed, table_path
 from fareway.streaming import payments as payments_stream
@@ -269,6 +270,31 @@ def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return reconciliation.payment_reconciliation(t.payments, t.current("financial_transactions"))
 
 
+def allocate_revenue_to_routes(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Landed(spark, source_dir)
+    return reconciliation.allocate_revenue_to_routes(t.payments, t.boardings, t.trips)
+
+
+def issue_franchise_statements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Close the books of every week for which payments have landed; returns the statements issued."""
+    payments = read_landed(spark, source_dir, "payment_transactions")
+    issued = statements.FranchiseStatements(spark, new_run_dir(spark, "franchise_statements"))
+    issued.catch_up(payments)
+    return issued.read()
+
+
+# Fares and fleet.
+
+def peak_vehicle_requirement(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Landed(spark, source_dir)
+    return planning.peak_vehicle_requirement(marts.trip_context(t.trips), t.buses)
+
+
+def fare_change_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Landed(spark, source_dir)
+    return planning.fare_change_impact(t.raw("routes"), operations(t))
+
+
 # Service along the routes.
 
 def route_section_loads(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -459,6 +485,14 @@ def compact_raw_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(counts, "table_name string, rows_before bigint, rows_after bigint")
 
 
+def forget_inactive_riders(spark: SparkSession, source_dir: str, days: int = 28) -> DataFrame:
+    """Store boardings and payments, then erase the riders who stopped travelling; returns what was cleared."""
+    names = ("boarding_records", "payment_transactions")
+    tables = StoredTables(spark, new_run_dir(spark, "forgotten_riders"))
+    tables.replace({name: read_landed(spark, source_dir, name) for name in names})
+    return forget_riders(tables, days)
+
+
 # Streaming jobs over the landed tables, drained with an available-now trigger.
 
 def _drain(query) -> None:

@@ -46,14 +46,18 @@ def refunds_after_success(raw_payments: DataFrame, current_payments: DataFrame)
                     X.hours_between("success_at", "reversed_at").alias("hours_to_reverse")))
 
 
-def route_history_intervals(raw_routes: DataFrame) -> DataFrame:
-    """Each distinct route version with the interval during which it was current."""
+def route_versions(raw_routes: DataFrame) -> DataFrame:
+    """The distinct versions of every route."""
     versioned = raw_routes.withColumn(VERSION_TS, X.version_stamp())
     ties = [c for c in raw_routes.columns if c not in ("route_id", LOAD_ID, "_loaded_at")]
-    versions = latest_version(versioned, ["route_id", VERSION_TS], [F.col(LOAD_ID)],
-                              ties if deterministic_ties(raw_routes) else [])
+    return latest_version(versioned, ["route_id", VERSION_TS], [F.col(LOAD_ID)],
+                          ties if deterministic_ties(raw_routes) else [])
+
+
+def route_history_intervals(raw_routes: DataFrame) -> DataFrame:
+    """Each distinct route version with the interval during which it was current."""
     w = Window.partitionBy("route_id").orderBy(VERSION_TS)
-    return versions.select(
+    return route_versions(raw_routes).select(
         "route_id", F.col(VERSION_TS).alias("valid_from"),
         F.lead(VERSION_TS).over(w).alias("valid_to"),
         F.lead(VERSION_TS).over(w).isNull().alias("is_current"),

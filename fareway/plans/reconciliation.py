@@ -1,12 +1,14 @@
-"""Payments against the settlement records of the payment providers."""
+"""Payments against the settlement records of the payment providers and the rides they paid for."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareway.functions import expressions as X
-from fareway.plans.marts import REVENUE, successful_payments
+from fareway.plans.marts import REVENUE, successful_payments, trip_context, valid_boardings
 
 KEYS = ["franchise_id", "revenue_date", "currency"]
 MEASURES = {"collected_payments": "bigint", "collected_revenue": REVENUE, "settled_payments": "bigint", "settled_amount": REVENUE,
@@ -49,3 +51,31 @@ def payment_reconciliation(payments: DataFrame, settlements: DataFrame) -> DataF
     total = ledger.groupBy(*KEYS).agg(*(F.sum(m).cast(t).alias(m) for m, t in MEASURES.items()))
     measures = list(MEASURES)
     return total.select(*KEYS, *measures[:4], (F.col("collected_revenue") - F.col("settled_amount")).cast(REVENUE).alias("difference"), *measures[4:])
+
+
+def allocate_revenue_to_routes(payments: DataFrame, boardings: DataFrame, trips: DataFrame) -> DataFrame:
+    """Collected money per day, route and currency, each payment split over the rides it paid for.
+
+    Shares are whole cents that differ by one at most; the larger ones go to the smallest boarding ids.  Rides on
+    unknown trips, and payments without a ride, count under no route on the payment's day, so that the total per
+    currency is the money collected.
+    """
+    paid = successful_payments(payments).select(
+        F.col("id").alias("payment"), F.coalesce("currency", F.lit(X.DEFAULT_CURRENCY)).alias("currency"),
+        X.business_date().alias("revenue_date"), F.coalesce((F.col("amount") * 100).cast("long"), F.lit(0)).alias("cents"))
+    rides = (valid_boardings(boardings).where(X.is_real_id("payment_txn_id"))
+             .select(F.col("payment_txn_id").alias("payment"), F.col("id").alias("boarding"), "trip_id"))
+    of_payment = Window.partitionBy("payment")
+    shares = (paid.join(rides, "payment", "left")
+              .withColumn("rides", F.greatest(F.count("boarding").over(of_payment), F.lit(1)))
+              .withColumn("place", F.row_number().over(of_payment.orderBy("boarding")))
+              .withColumn("left_over", F.pmod("cents", "rides"))
+              .withColumn("share", F.expr("(cents - left_over) div rides") + (F.col("place") <= F.col("left_over")).cast("long")))
+    # Summed per trip first: payments without a ride would otherwise all meet on the missing trip id.
+    per_trip = (shares.groupBy("trip_id", "revenue_date", "currency")
+                .agg(F.count("boarding").alias("boardings"), F.sum(F.col("share").cast("decimal(18,0)")).alias("cents")))
+    known = trip_context(trips).select("trip_id", "route_id", "trip_date")
+    return (per_trip.join(known, "trip_id", "left")
+            .groupBy(F.coalesce("trip_date", "revenue_date").alias("service_date"), "route_id", "currency")
+            .agg(F.sum("boardings").alias("paid_boardings"),
+                 (F.sum("cents") * F.lit(Decimal("0.01"))).cast(REVENUE).alias("allocated_revenue")))
