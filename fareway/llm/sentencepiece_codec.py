@@ -5,16 +5,18 @@ piece there, within a window no longer than the longest piece. As soon as all su
 backpointer paths run through one boundary, the ids before it are final and leave the window.
 For a unigram vocabulary the best way is the one with the highest sum of scores. For a byte-pair
 vocabulary exactly one path reaches each boundary (see ``bpe``), so the ids are those that merging
-by score gives.
+by score gives; a stretch that fits into the window shares its backpointers with those that begin alike.
 """
 
 from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame
@@ -26,6 +28,39 @@ from fareway.llm.bpe import Lexicon
 SPACE = "▁"  # stands for a space in pieces
 
 
+class Backpointers(dict):
+    """Maps the beginning of a stretch of text to the piece of a byte-pair vocabulary that ends it, and to its ids.
+
+    Just one piece goes on from the path before it. Stretches that begin alike share these pointers, and only those
+    are worked out that a path may come from.
+    """
+
+    MOST = 600_000
+
+    def __init__(self, lexicon: Lexicon, ids_of: Callable[[str], tuple[int, ...]]) -> None:
+        super().__init__({"": (None, ())})
+        self.known, self.follows, self.ids_of = lexicon.pieces, lexicon.follows, ids_of
+        self.longest = max(map(len, lexicon.pieces))
+
+    def __missing__(self, text: str) -> tuple[str, tuple[int, ...]]:
+        size, known, follows = len(text), self.known, self.follows
+        for start in range(max(size - self.longest, 0), size):
+            last = text[start:]
+            if last in known or start == size - 1:
+                before, ids = self[text[:start]]
+                if start == size - 1 or follows(before, last):
+                    break
+        found = self[text] = last, ids + self.ids_of(last)
+        return found
+
+    def encode(self, text: str) -> tuple[int, ...]:
+        """The ids of a stretch that is no longer than the window."""
+        if len(self) > self.MOST:
+            self.clear()
+            self[""] = None, ()
+        return self[text][1]
+
+
 class PieceCodec(dict):
     """Encodes and decodes with one unigram or byte-pair vocabulary; maps the stretches of text met so far to ids."""
 
@@ -54,6 +89,7 @@ class PieceCodec(dict):
         score = {piece: -model.get_score(i) for piece, i in self.id_of.items()}
         self.lexicon = Lexicon(list(score), lambda a, b: score.get(a + b))
         self.window = 4 * max(map(len, score))
+        self.backpointers = Backpointers(self.lexicon, self.ids_of_piece)
         self.weight = {piece: -s for piece, s in score.items()}
         normal = [p.score for p in proto.pieces if p.type == p.NORMAL]
         self.unknown_weight = min(normal) - self.UNKNOWN_PENALTY
@@ -114,20 +150,23 @@ class PieceCodec(dict):
                 if shared > final:
                     final, back = shared, {end: piece for end, piece in back.items() if end >= shared}
 
+    def ids_of_piece(self, piece: str) -> tuple[int, ...]:
+        """Its id, or for an unknown character those of its bytes, if the vocabulary has them."""
+        known = self.id_of.get(piece)
+        if known is not None:
+            return (known,)
+        return tuple(self.byte_id[b] for b in piece.encode()) if self.byte_id else (self.model.unk_id(),)
+
     def __missing__(self, stretch: str) -> tuple[int, ...]:
-        ids: list[int] = []
-        for piece in self.pieces(stretch):
-            if piece in self.id_of:
-                ids.append(self.id_of[piece])
-            elif self.byte_id:
-                ids += [self.byte_id[b] for b in piece.encode()]
-            else:
-                ids.append(self.model.unk_id())
+        if not self.unigram and len(stretch) <= min(self.window, self.LONGEST_KEPT):
+            ids = self.backpointers.encode(stretch)
+        else:
+            ids = tuple(chain.from_iterable(map(self.ids_of_piece, self.pieces(stretch))))
         if len(stretch) <= self.LONGEST_KEPT:
             if len(self) >= self.MOST_STRETCHES:
                 self.clear()
-            self[stretch] = tuple(ids)
-        return tuple(ids)
+            self[stretch] = ids
+        return ids
 
     def encode(self, text: str) -> list[int]:
         ids: list[int] = []
@@ -148,14 +187,21 @@ def load_codec(model_file: str) -> PieceCodec:
     return PieceCodec(model_file)
 
 
+def list_array(values: np.ndarray, ends: np.ndarray, null: pa.Array) -> pa.Array:
+    """Lists that lie one after another in ``values``; ``ends`` begins with 0."""
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values), mask=null)
+
+
 def encode_pieces(text: Column, model_file: str) -> Column:
     """Piece ids (array<int>) of a text column; null stays null and an empty text has no ids."""
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        codec = load_codec(model_file)
-        return pa.array((None if t is None else codec.encode(t) for t in (x.as_py() for x in texts)),
-                        pa.list_(pa.int32()))
+        codec, ids, ends = load_codec(model_file), array("i"), array("q", [0])
+        for text in texts.to_pylist():
+            ids.extend(codec.encode(text or ""))
+            ends.append(len(ids))
+        return list_array(np.array(ids, np.int32), np.array(ends, np.int64), texts.is_null())
 
     return encode(text)
 
@@ -165,8 +211,10 @@ def decode_pieces(ids: Column, model_file: str) -> Column:
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        codec = load_codec(model_file)
-        return pa.array((None if x is None else codec.decode(x) for x in (ids.as_py() for ids in lists)), pa.string())
+        codec, values, ends = load_codec(model_file), lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_pylist()
+        known = lists.is_valid().to_pylist()
+        return pa.array((codec.decode(values[start:end].tolist()) if valid else None
+                         for valid, start, end in zip(known, ends, ends[1:])), pa.string())
 
     return decode(ids)
 

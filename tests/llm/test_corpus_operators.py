@@ -301,3 +301,14 @@ def test_bitmaps_never_drop_similar_sets():
         shared, ours, theirs = (np.array([RANDOM.getrandbits(64) for _ in range(RANDOM.randint(0, 900))], np.uint64) for _ in range(3))
         one, other = (parity_bitmap(np.concatenate([shared, own])) for own in (ours, theirs))
         assert sum(int(x).bit_count() for x in (one ^ other).view(np.uint64)) <= len(ours) + len(theirs)
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs tokenizer files")
+def test_pieces_of_odd_rows_equal_the_librarys(spark):
+    file = tokenizer_file("piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=file)
+    texts = [None, "", " ", "a", "日本語のテキスト", "x" * 59 + "é", "ab" * 5000, "end\n\n  of line\t", "\u0000\U0001F600", "same", "same"]
+    rows = encode_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), file).orderBy("doc_id").collect()
+    assert [r.piece_ids for r in rows] == [None if t is None else library.encode(t) for t in texts]
+    none = encode_documents(spark.createDataFrame([], "doc_id long, text string"), file)
+    assert none.collect() == []
