@@ -38,6 +38,7 @@ def test_segments_cover_every_rider(spark):
     segments = jobs.rider_segments(spark, source)
     assert segments.count() == jobs.rider_activity(spark, source).count()
     assert segments.select(F.count_distinct("segment")).first()[0] > 1
+    assert segments.inputFiles() == []  # the features are stored, not worked out again from the landed tables
 
 
 def test_anomaly_scores_one_row_per_trip(spark):
