@@ -107,7 +107,7 @@ def _common_shingles(texts: DataFrame, n: int, sample_rows: int, least_rows: int
 
     rows = (texts.where(F.shiftrightunsigned(F.xxhash64("text"), 12) / F.lit(2.0**52) < share).select("text")
             .mapInArrow(split, "shingle long").groupBy("shingle").count().where(F.col("count") >= least_rows))
-    return np.sort(rows.select("shingle").toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
+    return np.sort(stored(rows.select("shingle")).toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
 
 
 def _verified(pairs: DataFrame, sizes: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
