@@ -5,16 +5,15 @@ piece there, within a window no longer than the longest piece. As soon as all su
 backpointer paths run through one boundary, the ids before it are final and leave the window.
 For a unigram vocabulary the best way is the one with the highest sum of scores. For a byte-pair
 vocabulary exactly one path reaches each boundary (see ``bpe``), so the ids are those that merging
-by score gives; a stretch that fits into the window shares its backpointers with those that begin alike.
+by score gives; in a stretch that fits into the window, only boundaries on the way of the longest pieces are visited.
 """
 
 from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Callable, Iterator
-from functools import lru_cache
-from itertools import chain
+from collections.abc import Iterator
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,41 +27,54 @@ from fareway.llm.bpe import Lexicon
 SPACE = "▁"  # stands for a space in pieces
 
 
-class Backpointers(dict):
-    """Maps the beginning of a stretch of text to the piece of a byte-pair vocabulary that ends it, and to its ids.
+class ShortStretches:
+    """Finds the way through a stretch of text that fits into the window, for a byte-pair vocabulary.
 
-    Just one piece goes on from the path before it. Stretches that begin alike share these pointers, and only those
-    are worked out that a path may come from.
+    Just one path reaches each boundary. The search goes on with the longest piece that may follow and turns back
+    where there is none, so it visits few boundaries, and none of them twice.
     """
 
-    MOST = 600_000
-
-    def __init__(self, lexicon: Lexicon, ids_of: Callable[[str], tuple[int, ...]]) -> None:
-        super().__init__({"": (None, ())})
-        self.known, self.follows, self.ids_of = lexicon.pieces, lexicon.follows, ids_of
-        self.longest = max(map(len, lexicon.pieces))
-
-    def __missing__(self, text: str) -> tuple[str, tuple[int, ...]]:
-        size, known, follows = len(text), self.known, self.follows
-        for start in range(max(size - self.longest, 0), size):
-            last = text[start:]
-            if last in known or start == size - 1:
-                before, ids = self[text[:start]]
-                if start == size - 1 or follows(before, last):
+    def __init__(self, lexicon: Lexicon) -> None:
+        self.follows = lexicon.follows
+        #: By character, what may come next; under "" the pieces that end on the way here, longest first.
+        self.openings: dict = {"": ()}
+        for piece in sorted(lexicon.pieces):
+            at = self.openings
+            for character in piece:
+                if character not in at:
+                    at[character] = {"": at[""] or (character,)}
+                at = at[character]
+            if len(piece) > 1:
+                at[""] = piece, *at[""]
+
+    def pieces(self, text: str) -> list[str]:
+        follows, size = self.follows, len(text)
+        path: list[str] = []
+        start, last, dead_ends = 0, None, set()
+        while start < size:
+            at = self.openings
+            for character in text[start:]:
+                further = at.get(character)
+                if further is None:
                     break
-        found = self[text] = last, ids + self.ids_of(last)
-        return found
-
-    def encode(self, text: str) -> tuple[int, ...]:
-        """The ids of a stretch that is no longer than the window."""
-        if len(self) > self.MOST:
-            self.clear()
-            self[""] = None, ()
-        return self[text][1]
+                at = further
+            for piece in at[""] or text[start]:
+                if start + len(piece) not in dead_ends and follows(last, piece):
+                    path.append(piece)
+                    start += len(piece)
+                    break
+            else:
+                dead_ends.add(start)
+                start -= len(path.pop())
+            last = path[-1] if path else None
+        return path
 
 
 class PieceCodec(dict):
-    """Encodes and decodes with one unigram or byte-pair vocabulary; maps the stretches of text met so far to ids."""
+    """Encodes and decodes with one unigram or byte-pair vocabulary; maps the stretches of text met so far to ids.
+
+    Ids are kept as the bytes of 32-bit numbers, which take little memory and are joined fast.
+    """
 
     MOST_STRETCHES = 400_000
     LONGEST_KEPT = 60
@@ -89,7 +101,7 @@ class PieceCodec(dict):
         score = {piece: -model.get_score(i) for piece, i in self.id_of.items()}
         self.lexicon = Lexicon(list(score), lambda a, b: score.get(a + b))
         self.window = 4 * max(map(len, score))
-        self.backpointers = Backpointers(self.lexicon, self.ids_of_piece)
+        self.packed_id = {piece: pack([i]) for piece, i in self.id_of.items()}
         self.weight = {piece: -s for piece, s in score.items()}
         normal = [p.score for p in proto.pieces if p.type == p.NORMAL]
         self.unknown_weight = min(normal) - self.UNKNOWN_PENALTY
@@ -150,38 +162,50 @@ class PieceCodec(dict):
                 if shared > final:
                     final, back = shared, {end: piece for end, piece in back.items() if end >= shared}
 
-    def ids_of_piece(self, piece: str) -> tuple[int, ...]:
+    @cached_property
+    def short_stretches(self) -> ShortStretches:
+        return ShortStretches(self.lexicon)
+
+    def ids_of_piece(self, piece: str) -> bytes:
         """Its id, or for an unknown character those of its bytes, if the vocabulary has them."""
-        known = self.id_of.get(piece)
+        known = self.packed_id.get(piece)
         if known is not None:
-            return (known,)
-        return tuple(self.byte_id[b] for b in piece.encode()) if self.byte_id else (self.model.unk_id(),)
-
-    def __missing__(self, stretch: str) -> tuple[int, ...]:
-        if not self.unigram and len(stretch) <= min(self.window, self.LONGEST_KEPT):
-            ids = self.backpointers.encode(stretch)
-        else:
-            ids = tuple(chain.from_iterable(map(self.ids_of_piece, self.pieces(stretch))))
+            return known
+        return pack([self.byte_id[b] for b in piece.encode()] if self.byte_id else [self.model.unk_id()])
+
+    def __missing__(self, stretch: str) -> bytes:
+        short = not self.unigram and len(stretch) <= min(self.window, self.LONGEST_KEPT)
+        pieces = self.short_stretches.pieces(stretch) if short else self.pieces(stretch)
+        ids = b"".join(map(self.ids_of_piece, pieces))
         if len(stretch) <= self.LONGEST_KEPT:
             if len(self) >= self.MOST_STRETCHES:
                 self.clear()
             self[stretch] = ids
         return ids
 
-    def encode(self, text: str) -> list[int]:
-        ids: list[int] = []
-        for stretch in self.stretches.findall(self.model.normalize(text)):
-            ids += self[stretch]
+    def encode_packed(self, text: str) -> bytes:
+        """The ids of a text as the bytes of 32-bit numbers."""
+        packed = b"".join(map(self.__getitem__, self.stretches.findall(self.model.normalize(text))))
         if self.unigram and not self.byte_id:  # a run of unknown characters is one id
-            unknown = self.model.unk_id()
-            ids = [i for i, before in zip(ids, [None, *ids]) if i != unknown or before != unknown]
-        return ids
+            ids = np.frombuffer(packed, np.int32)
+            unknown = ids == self.model.unk_id()
+            unknown[1:] &= unknown[:-1].copy()
+            unknown[:1] = False
+            packed = ids[~unknown].tobytes()
+        return packed
+
+    def encode(self, text: str) -> list[int]:
+        return np.frombuffer(self.encode_packed(text), np.int32).tolist()
 
     def decode(self, ids: list[int]) -> str:
         text = b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
         return text.removeprefix(" ")
 
 
+def pack(ids: list[int]) -> bytes:
+    return np.array(ids, np.int32).tobytes()
+
+
 @lru_cache(maxsize=2)
 def load_codec(model_file: str) -> PieceCodec:
     return PieceCodec(model_file)
@@ -197,13 +221,14 @@ def encode_pieces(text: Column, model_file: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        codec, ids, ends = load_codec(model_file), array("i"), array("q", [0])
-        for text in texts.to_pylist():
-            ids.extend(codec.encode(text or ""))
-            ends.append(len(ids))
-        return list_array(np.array(ids, np.int32), np.array(ends, np.int64), texts.is_null())
-
-    return encode(text)
+        codec, ids, ends = load_codec(model_file), bytearray(), array("q", [0])
+        for text in texts:
+            ids += codec.encode_packed(text.as_py() or "")
+            ends.append(len(ids) // 4)
+        return list_array(np.frombuffer(ids, np.int32), np.array(ends, np.int64), texts.is_null())
+
+    # Spark works out a bare function of this kind again for each other one that reads its result.
+    return F.when(text.isNotNull(), encode(text))
 
 
 def decode_pieces(ids: Column, model_file: str) -> Column:

@@ -5,11 +5,13 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from fareway.llm import chat_tree
@@ -19,7 +21,7 @@ from fareway.llm.jobs import conversation_digests, tokenizer_file
 from fareway.llm.language_id import identify_languages, train_filter
 from fareway.llm.licenses import find_licenses
 from fareway.llm.quality_rules import measure_quality
-from fareway.llm.sentencepiece_codec import PieceCodec, encode_documents
+from fareway.llm.sentencepiece_codec import PieceCodec, decode_pieces, encode_documents
 from fareway.llm.sharding import shard_documents
 from fareway.llm.substring_dedup import remove_repeated_passages
 from fareway.llm.token_counts import TokenCounter, count_tokens
@@ -312,3 +314,27 @@ def test_pieces_of_odd_rows_equal_the_librarys(spark):
     assert [r.piece_ids for r in rows] == [None if t is None else library.encode(t) for t in texts]
     none = encode_documents(spark.createDataFrame([], "doc_id long, text string"), file)
     assert none.collect() == []
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs tokenizer files")
+def test_texts_are_encoded_once_where_their_ids_are_also_decoded(docs):
+    file = tokenizer_file("piece_bpe_32k.model")
+    both = encode_documents(docs, file).withColumn("again", decode_pieces(F.col("piece_ids"), file))
+    plan = both._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"encode\(text#\d+\)", plan)) == 1
+    assert both.where("not again <=> text").count() == 0
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs tokenizer files")
+def test_new_stretches_of_text_take_little_memory():
+    codec = PieceCodec(tokenizer_file("piece_bpe_32k.model"))
+    codec.encode("warm up")
+    made_up = [" ".join("".join(RANDOM.choices("aeinrst", k=12)) for _ in range(200)) for _ in range(100)]
+    tracemalloc.start()
+    try:
+        for text in made_up:
+            codec.encode(text)
+        used = tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    assert used < 800 * 20_000
