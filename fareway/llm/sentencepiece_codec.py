@@ -25,6 +25,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 from fareway.llm.bpe import Lexicon
 
 SPACE = "▁"  # stands for a space in pieces
+MOST_BYTES_OUT = 2_000_000  # of ids that wait in a Python worker, besides those of one text
 
 
 class ShortStretches:
@@ -71,17 +72,22 @@ class ShortStretches:
 
 
 class PieceCodec(dict):
-    """Encodes and decodes with one unigram or byte-pair vocabulary; maps the stretches of text met so far to ids.
+    """Encodes and decodes with one unigram or byte-pair vocabulary; maps stretches of text met before to ids.
 
-    Ids are kept as the bytes of 32-bit numbers, which take little memory and are joined fast.
+    Ids are kept as the bytes of 32-bit numbers, which take little memory and are joined fast. Most stretches never
+    come again, so one is kept from the second time on. When half of the room is full, stretches that aren't used
+    until it is full again are forgotten.
     """
 
-    MOST_STRETCHES = 400_000
+    MOST_STRETCHES = 240_000
+    PLACES = 1 << 21  # for marks of stretches met once, by hash
     LONGEST_KEPT = 60
     UNKNOWN_PENALTY = 10.0  # how far an unknown character scores below the worst piece
 
     def __init__(self, model_file: str) -> None:
         super().__init__()
+        self.older: dict[str, bytes] = {}
+        self.met_once = bytearray(self.PLACES)
         model = self.model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         proto = ModelProto.FromString(model.serialized_model_proto())
         kind = proto.trainer_spec.model_type
@@ -174,13 +180,22 @@ class PieceCodec(dict):
         return pack([self.byte_id[b] for b in piece.encode()] if self.byte_id else [self.model.unk_id()])
 
     def __missing__(self, stretch: str) -> bytes:
-        short = not self.unigram and len(stretch) <= min(self.window, self.LONGEST_KEPT)
-        pieces = self.short_stretches.pieces(stretch) if short else self.pieces(stretch)
-        ids = b"".join(map(self.ids_of_piece, pieces))
-        if len(stretch) <= self.LONGEST_KEPT:
-            if len(self) >= self.MOST_STRETCHES:
-                self.clear()
-            self[stretch] = ids
+        ids = self.older.get(stretch)
+        if ids is None:
+            short = not self.unigram and len(stretch) <= min(self.window, self.LONGEST_KEPT)
+            pieces = self.short_stretches.pieces(stretch) if short else self.pieces(stretch)
+            ids = b"".join(map(self.ids_of_piece, pieces))
+            if len(stretch) > self.LONGEST_KEPT:
+                return ids
+            place = hash(stretch) % self.PLACES
+            if not self.met_once[place]:
+                self.met_once[place] = 1
+                return ids
+        if len(self) >= self.MOST_STRETCHES // 2:
+            self.older = dict(self)
+            self.clear()
+            self.met_once = bytearray(self.PLACES)
+        self[stretch] = ids
         return ids
 
     def encode_packed(self, text: str) -> bytes:
@@ -217,15 +232,22 @@ def list_array(values: np.ndarray, ends: np.ndarray, null: pa.Array) -> pa.Array
 
 
 def encode_pieces(text: Column, model_file: str) -> Column:
-    """Piece ids (array<int>) of a text column; null stays null and an empty text has no ids."""
+    """Piece ids (array<int>) of a text column; null stays null and an empty text has no ids.
+
+    Ids leave the Python worker a few MB at a time, however many texts come in at once.
+    """
 
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        codec, ids, ends = load_codec(model_file), bytearray(), array("q", [0])
-        for text in texts:
-            ids += codec.encode_packed(text.as_py() or "")
-            ends.append(len(ids) // 4)
-        return list_array(np.frombuffer(ids, np.int32), np.array(ends, np.int64), texts.is_null())
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = load_codec(model_file)
+        for texts in batches:
+            first, ids, ends = 0, bytearray(), array("q", [0])
+            for n, text in enumerate(texts, 1):
+                ids += codec.encode_packed(text.as_py() or "")
+                ends.append(len(ids) // 4)
+                if len(ids) >= MOST_BYTES_OUT or n == len(texts):
+                    yield list_array(np.frombuffer(ids, np.int32), np.array(ends, np.int64), texts[first:n].is_null())
+                    first, ids, ends = n, bytearray(), array("q", [0])
 
     # Spark works out a bare function of this kind again for each other one that reads its result.
     return F.when(text.isNotNull(), encode(text))

@@ -9,12 +9,13 @@ import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from fareway.llm import chat_tree
+from fareway.llm import chat_tree, sentencepiece_codec
 from fareway.llm.benchmark_index import find_contamination
 from fareway.llm.jaccard_join import link_similar, pairs_apart, parity_bitmap
 from fareway.llm.jobs import conversation_digests, tokenizer_file
@@ -338,3 +339,29 @@ def test_new_stretches_of_text_take_little_memory():
     finally:
         tracemalloc.stop()
     assert used < 800 * 20_000
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs tokenizer files")
+def test_stretches_of_text_are_kept_once_they_come_again(monkeypatch):
+    monkeypatch.setattr(PieceCodec, "MOST_STRETCHES", 100)
+    codec = PieceCodec(tokenizer_file("piece_bpe_32k.model"))
+    made_up = [" ".join("".join(RANDOM.choices("aeinrst", k=12)) for _ in range(40)) for _ in range(20)]
+    assert codec.encode(made_up[0]) == codec.model.encode(made_up[0]) and not codec
+    for text in [*made_up, *made_up, *(t for t in made_up for _ in range(3))]:
+        assert codec.encode(text) == codec.model.encode(text)
+        assert len(codec) <= 50 and len(codec.older) <= 50
+    assert codec and codec.older
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs tokenizer files")
+def test_piece_ids_leave_the_worker_in_small_parts(monkeypatch):
+    monkeypatch.setattr(sentencepiece_codec, "MOST_BYTES_OUT", 40)
+    file = tokenizer_file("piece_bpe_32k.model")
+    udfs = []
+    monkeypatch.setattr(F, "arrow_udf", lambda kind: lambda f: udfs.append(f) or (lambda column: column))
+    sentencepiece_codec.encode_pieces(F.lit("text"), file)
+    texts = [None, "a b c", "", *["one two three four five six"] * 9, None]
+    parts = list(udfs[0](iter([pa.array(texts), pa.array([], pa.string()), pa.array(["x"])])))
+    codec = sentencepiece_codec.load_codec(file)
+    assert [ids for part in parts for ids in part.to_pylist()] == [None if t is None else codec.encode(t) for t in [*texts, "x"]]
+    assert len(parts) > 4 and max(len(part.values) for part in parts) < 20
